@@ -20,17 +20,27 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index abo
 
 
 def assign_keys(
-    rows: DataFrame, order_by: Sequence[Column | str], key_col: str, start_after: int
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    key_col: str,
+    start_after: int,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = start_after + 1, + 2, ... in the order of ``order_by``, without gaps.
 
     ``order_by`` must be a total order on ``rows`` (unique values) for the numbering to be
-    deterministic. The result reads from a checkpoint in the session's checkpoint folder.
+    deterministic. The sorted, position-tagged rows are materialized once, either written to
+    ``scratch`` (a new folder on shared storage) or checkpointed to the session's checkpoint
+    folder, so a lost executor cannot renumber them.
     """
     spark = rows.sparkSession
-    checkpoint_dir(spark)
     tagged = rows.orderBy(*order_by).withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    if scratch is None:
+        checkpoint_dir(spark)
+        tagged = tagged.checkpoint(eager=True)
+    else:
+        tagged.write.mode("errorifexists").parquet(scratch)
+        tagged = spark.read.schema(tagged.schema).parquet(scratch)
     pid = F.shiftrightunsigned(F.col("__mid"), _POSITION_BITS)
     counts = sorted(
         (r["pid"], r["n"]) for r in tagged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()

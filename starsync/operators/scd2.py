@@ -79,12 +79,58 @@ def valid_on(dim: DataFrame, day_key: int, spec: Scd2Spec | None = None) -> Data
     return dim.filter((F.col(s) <= day_key) & (F.col(e).isNull() | (F.col(e) > day_key)))
 
 
+def _bk_names(spec: Scd2Spec) -> list[str]:
+    return [f"__bk{i}" for i in range(len(spec.business_keys))]
+
+
+def _classify(dim: DataFrame, staged: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Full outer join of the current rows and the snapshot on the (compared) business key."""
+    bk = _bk_names(spec)
+    current = dim.filter(F.col(spec.current_col) == 1)
+    cur = current.select(
+        *[spec.compared(k, F.col(k)).alias(b) for k, b in zip(spec.business_keys, bk)],
+        *[F.col(c).alias(f"t_{c}") for c in spec.columns],
+        F.lit(True).alias("__in_t"),
+    )
+    stg = staged.select(
+        *[spec.compared(k, F.col(k)).alias(b) for k, b in zip(spec.business_keys, bk)],
+        *[F.col(c).alias(f"s_{c}") for c in (*spec.business_keys, *spec.tracked)],
+        F.lit(True).alias("__in_s"),
+    )
+    changed = differs(
+        [spec.compared(c, F.col(f"t_{c}")) for c in spec.tracked],
+        [spec.compared(c, F.col(f"s_{c}")) for c in spec.tracked],
+    )
+    action = (
+        F.when(F.col("__in_t").isNull(), INSERT)
+        .when(F.col("__in_s").isNull(), DELETE)
+        .when(changed, UPDATE)
+        .otherwise(UNCHANGED)
+    )
+    return cur.join(stg, bk, "full_outer").withColumn("action", action)
+
+
+def classify_members(dim: DataFrame, staged: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """What a sync of ``staged`` into ``dim`` does to each member, without doing it.
+
+    One row per business key on either side: the business key (stored spelling) and
+    ``action`` (insert, update, delete or unchanged).
+    """
+    j = _classify(dim, staged, spec)
+    return j.select(
+        *[F.coalesce(F.col(f"t_{k}"), F.col(f"s_{k}")).alias(k) for k in spec.business_keys], "action"
+    )
+
+
 @dataclass
 class Scd2Result:
     """The next state of a dimension and what one sync did.
 
-    ``dimension`` is lazy; write it, then call ``release`` to drop the cached classification.
-    ``changes`` has one row per member seen on either side, with ``action``.
+    ``dimension`` is lazy and has an extra ``action`` column: for each member exactly one row
+    carries its action (insert on the opened row; update, delete or unchanged on the old row).
+    ``counts_of`` turns an observation of it into counts; ``columns`` drops it. Write it, then call
+    ``release`` to drop the cached classification. ``changes`` has one row per member seen on
+    either side, with ``action``.
     """
 
     dimension: DataFrame
@@ -92,9 +138,17 @@ class Scd2Result:
     opened: DataFrame
     expired: DataFrame
     closed_deleted: DataFrame
-    counts: dict[str, int]
     _cached: list[DataFrame]
 
+    @staticmethod
+    def count_columns() -> list:
+        """Aggregates for ``DataFrame.observe`` over ``dimension``: one count per action."""
+        a = F.col("action")
+        return [
+            F.coalesce(F.sum(F.when(a == x, 1).otherwise(0)), F.lit(0)).alias(x)
+            for x in (INSERT, UPDATE, DELETE, UNCHANGED)
+        ]
+
     def release(self) -> None:
         for df in self._cached:
             df.unpersist()
@@ -106,38 +160,20 @@ def scd2_sync(
     spec: Scd2Spec,
     load_date: int,
     restamp_history: bool = False,
+    max_key: int | None = None,
+    scratch: str | None = None,
 ) -> Scd2Result:
     """Apply one full snapshot ``staged`` to dimension ``dim`` on load date ``load_date``.
 
     ``staged`` must hold one row per business key (validated source rows do). With
     ``restamp_history`` every earlier version of a member closed in this load also gets end date
     ``load_date``, which reproduces a closing update filtered on the business key alone.
+    ``max_key`` is the largest surrogate key of ``dim`` when the caller knows it (otherwise it is
+    computed); ``scratch`` is a new folder for materializing the numbered versions.
     """
-    bk = [f"__bk{i}" for i in range(len(spec.business_keys))]
-    current = dim.filter(F.col(spec.current_col) == 1)
+    bk = _bk_names(spec)
     history = dim.filter(F.coalesce(F.col(spec.current_col) != 1, F.lit(True)))
-
-    cur = current.select(
-        *[spec.compared(k, F.col(k)).alias(b) for k, b in zip(spec.business_keys, bk)],
-        *[F.col(c).alias(f"t_{c}") for c in spec.columns],
-        F.lit(True).alias("__in_t"),
-    )
-    stg = staged.select(
-        *[spec.compared(k, F.col(k)).alias(b) for k, b in zip(spec.business_keys, bk)],
-        *[F.col(c).alias(f"s_{c}") for c in (*spec.business_keys, *spec.tracked)],
-        F.lit(True).alias("__in_s"),
-    )
-    changed = differs(
-        [spec.compared(c, F.col(f"t_{c}")) for c in spec.tracked],
-        [spec.compared(c, F.col(f"s_{c}")) for c in spec.tracked],
-    )
-    action = (
-        F.when(F.col("__in_t").isNull(), INSERT)
-        .when(F.col("__in_s").isNull(), DELETE)
-        .when(changed, UPDATE)
-        .otherwise(UNCHANGED)
-    )
-    j = cur.join(stg, bk, "full_outer").withColumn("action", action)
+    j = _classify(dim, staged, spec)
     j = j.persist(StorageLevel.MEMORY_AND_DISK)
 
     closing = F.col("action").isin(UPDATE, DELETE)
@@ -155,8 +191,9 @@ def scd2_sync(
         F.lit(1).cast("int").alias(spec.current_col),
         "action",
     )
-    max_key = dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0
-    opened = assign_keys(new, bk, spec.surrogate_key, int(max_key)).select(*spec.columns, "action")
+    if max_key is None:
+        max_key = dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0
+    opened = assign_keys(new, bk, spec.surrogate_key, int(max_key), scratch).select(*spec.columns, "action")
 
     if restamp_history:
         closed_keys = j.filter(closing).select(*bk).withColumn("__closed", F.lit(True))
@@ -171,14 +208,12 @@ def scd2_sync(
             F.when(F.col("__closed"), F.lit(0)).otherwise(F.col(spec.current_col)).cast("int"),
         )
 
-    counts = {a: 0 for a in (INSERT, UPDATE, DELETE, UNCHANGED)}
-    for r in j.groupBy("action").count().collect():
-        counts[r["action"]] = int(r["count"])
-
+    # The action of each row travels with the new state, so the counts can be observed while it
+    # is written: old rows carry unchanged/update/delete, opened rows insert/update.
     dimension = (
-        history.select(*spec.columns)
-        .unionByName(old.select(*spec.columns))
-        .unionByName(opened.select(*spec.columns))
+        history.select(*spec.columns, F.lit(None).cast("string").alias("action"))
+        .unionByName(old.select(*spec.columns, "action"))
+        .unionByName(opened.select(*spec.columns, F.when(F.col("action") == INSERT, INSERT).alias("action")))
     )
     changes = j.select(
         *[F.coalesce(F.col(f"t_{k}"), F.col(f"s_{k}")).alias(k) for k in spec.business_keys], "action"
@@ -189,6 +224,5 @@ def scd2_sync(
         opened=opened.select(*spec.columns),
         expired=old.filter(F.col("action") == UPDATE).select(*spec.columns),
         closed_deleted=old.filter(F.col("action") == DELETE).select(*spec.columns),
-        counts=counts,
         _cached=[j],
     )

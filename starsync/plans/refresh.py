@@ -14,6 +14,7 @@ the write), so they cost no extra pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,9 +42,9 @@ from starsync.plans.star import (
     day_key,
 )
 from starsync.session import apply_adaptive_settings
-from starsync.sources.extracts import Sources, extract_dates
+from starsync.sources.extracts import Sources
 from starsync.sources.store import WarehouseStore
-from starsync.sources.validate import quarantine_rows, rule_for, valid_rows
+from starsync.sources.validate import Validation, rule_for
 
 # Load names and status texts, as the load report states them.
 OBJECT_PRODUCTS = "pETLSyncDimProducts"
@@ -58,7 +59,7 @@ DATES_FAILED = "ETL to Fill DimDates table failed! Common Issues: Tables missing
 STORED_REPORT = StructType.fromDDL(
     "load_date INT, object STRING, status STRING, inserted BIGINT, updated BIGINT, deleted BIGINT, "
     "unchanged BIGINT, total_rows BIGINT, current_rows BIGINT, outside_calendar BIGINT, "
-    "error STRING, seq INT, run_id STRING"
+    "error STRING, seconds DOUBLE, seq INT, run_id STRING"
 )
 
 ALL_LOADS = ("products", "customers", "dates", "facts")
@@ -103,6 +104,7 @@ class _Outcome:
     ok: bool
     counts: dict[str, int | None] = field(default_factory=dict)
     error: str | None = None
+    seconds: float | None = None
 
 
 class WarehouseLoader:
@@ -113,6 +115,9 @@ class WarehouseLoader:
         self.spark = spark
         self.options = options
         self.store = WarehouseStore(spark, warehouse)
+        # Largest surrogate key per dimension as of the last commit; carried from load to load.
+        self._max_keys: dict[str, int] = {}
+        self._pending_max_keys: dict[str, int] = {}
 
     # -- public -----------------------------------------------------------------------------
     def run(self, sources: Sources, dates: list[dt.date] | None = None, load_dates: list[int] | None = None) -> DataFrame:
@@ -122,7 +127,7 @@ class WarehouseLoader:
         extract's own day). Returns this run's report rows.
         """
         needed = sorted({t for load in self.options.loads for t in SOURCES_OF[load]})
-        present = {t: set(extract_dates(sources.table(t))) for t in needed}
+        present = present_extracts(sources, needed)
         if dates is None:
             dates = sorted(set().union(*present.values())) if present else []
         stamps = load_dates or [day_key(d) for d in dates]
@@ -159,6 +164,7 @@ class WarehouseLoader:
         label = f"v{seq:06d}-{stamp}"
         folders: dict[str, str] = {}
         outcomes: list[_Outcome] = []
+        self._validations: list[Validation] = []
 
         def missing(load: str) -> list[str]:
             return [t for t in SOURCES_OF[load] if day not in present.get(t, set())]
@@ -188,61 +194,94 @@ class WarehouseLoader:
                     lambda: self._load_facts(ext, stamp, label, folders, new_customers, new_products),
                 )
                 outcomes.append(out)
+        if all(o.ok for o in outcomes) and self.options.write_quarantine:
+            try:
+                self._write_quarantine(label, folders)
+            except Exception as e:  # the date is not committed without its quarantine
+                outcomes.append(_Outcome("quarantine", False, error=f"{type(e).__name__}: {e}"[:2000]))
+        for v in self._validations:
+            v.release()
         if all(o.ok for o in outcomes):
             self.store.commit(seq, stamp, folders)
+            self._max_keys.update(self._pending_max_keys)
+        self._pending_max_keys = {}
         self._write_report(stamp, seq, outcomes)
 
     def _guard(self, obj: str, missing_tables: list[str], fn):
         if missing_tables:
             return _Outcome(obj, False, error="missing extract: " + ", ".join(missing_tables)), None
+        began = time.monotonic()
         try:
             counts, extra = fn()
-            return _Outcome(obj, True, counts), extra
+            return _Outcome(obj, True, counts, seconds=time.monotonic() - began), extra
         except LoadRefused:
             raise
         except Exception as e:  # a failed load is reported, and its date is not committed
-            return _Outcome(obj, False, error=f"{type(e).__name__}: {e}"[:2000]), None
+            err = f"{type(e).__name__}: {e}"[:2000]
+            return _Outcome(obj, False, error=err, seconds=time.monotonic() - began), None
 
-    def _quarantine(self, ext: Sources, table: str, label: str, folders: dict[str, str], nocase: bool = False) -> None:
-        if self.options.write_quarantine:
-            rows = quarantine_rows(ext.table(table), rule_for(table, nocase))
-            folders[f"quarantine_{table}"] = self.store.write(f"quarantine_{table}", rows, label)
+    def _validated(self, ext: Sources, table: str, label: str, folders: dict[str, str], nocase: bool = False) -> DataFrame:
+        """Valid rows of one extract; the set-aside rows are written beside the tables.
+
+        Valid and set-aside rows come from one cached aggregation by key.
+        """
+        v = Validation(ext.table(table), rule_for(table, nocase), cache=self.options.write_quarantine)
+        self._validations.append(v)
+        return v.valid()
+
+    def _write_quarantine(self, label: str, folders: dict[str, str]) -> None:
+        """All set-aside rows of the date in one table: source table, key, reason, and the
+        source row itself as JSON (every column kept)."""
+        parts = [
+            v.quarantined().select(
+                "table", "extract_date", "row_key", "reason",
+                F.to_json(F.struct(*v.rule.columns)).alias("source_row"),
+            )
+            for v in self._validations
+        ]
+        if parts:
+            rows = parts[0]
+            for p in parts[1:]:
+                rows = rows.unionByName(p)
+            folders["quarantine"] = self.store.write("quarantine", rows, label)
 
     def _sync_dimension(self, table: str, schema: StructType, staged: DataFrame, spec: Scd2Spec, stamp: int, label: str, folders: dict[str, str]):
         dim = self.store.read(table, schema)
-        res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history)
+        if table not in self._max_keys:
+            self._max_keys[table] = dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0
+        scratch = f"{self.store.root}/_scratch/{label}-{table}-{self.store.run_id}"
+        res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history, self._max_keys[table], scratch)
         obs = Observation(f"{table}_{label}")
         out = res.dimension.observe(
             obs,
             F.count(F.lit(1)).alias("total_rows"),
             F.coalesce(F.sum(F.col(spec.current_col)), F.lit(0)).alias("current_rows"),
+            *res.count_columns(),
         )
-        folder = self.store.write(table, out, label)
+        folder = self.store.write(table, out.drop("action"), label)
         res.release()
         folders[table] = folder
         m = obs.get
+        self._pending_max_keys[table] = self._max_keys[table] + int(m[INSERT]) + int(m[UPDATE])
         counts = {
-            "inserted": res.counts[INSERT],
-            "updated": res.counts[UPDATE],
-            "deleted": res.counts[DELETE],
-            "unchanged": res.counts[UNCHANGED],
+            "inserted": int(m[INSERT]),
+            "updated": int(m[UPDATE]),
+            "deleted": int(m[DELETE]),
+            "unchanged": int(m[UNCHANGED]),
             "total_rows": int(m["total_rows"]),
             "current_rows": int(m["current_rows"]),
         }
         return counts, self.store.read_uncommitted(table, folder, schema)
 
     def _load_products(self, ext: Sources, stamp: int, label: str, folders: dict[str, str]):
-        for t in ("products", "categories"):
-            self._quarantine(ext, t, label, folders)
         staged = stage_products(
-            valid_rows(ext.products, rule_for("products")), valid_rows(ext.categories, rule_for("categories"))
+            self._validated(ext, "products", label, folders), self._validated(ext, "categories", label, folders)
         ).drop("extract_date")
         return self._sync_dimension("dim_products", DIM_PRODUCTS, staged, PRODUCT_SPEC, stamp, label, folders)
 
     def _load_customers(self, ext: Sources, stamp: int, label: str, folders: dict[str, str]):
         nocase = self.options.customers_nocase
-        self._quarantine(ext, "customers", label, folders, nocase)
-        staged = stage_customers(valid_rows(ext.customers, rule_for("customers", nocase))).drop("extract_date")
+        staged = stage_customers(self._validated(ext, "customers", label, folders, nocase)).drop("extract_date")
         spec = CUSTOMER_SPEC_NOCASE if nocase else CUSTOMER_SPEC
         return self._sync_dimension("dim_customers", DIM_CUSTOMERS, staged, spec, stamp, label, folders)
 
@@ -258,14 +297,12 @@ class WarehouseLoader:
 
     def _load_facts(self, ext: Sources, stamp: int, label: str, folders: dict[str, str], dim_customers, dim_products):
         o = self.options
-        for t in ("order_headers", "order_details"):
-            self._quarantine(ext, t, label, folders)
+        headers = self._validated(ext, "order_headers", label, folders)
+        details = self._validated(ext, "order_details", label, folders)
         if dim_customers is None:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
             dim_products = self.store.read("dim_products", DIM_PRODUCTS)
-        headers = valid_rows(ext.order_headers, rule_for("order_headers"))
-        details = valid_rows(ext.order_details, rule_for("order_details"))
         staged = stage_fact_orders(
             details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end
         ).drop("extract_date")
@@ -301,12 +338,27 @@ class WarehouseLoader:
                     stamp, o.obj, status,
                     c.get("inserted"), c.get("updated"), c.get("deleted"), c.get("unchanged"),
                     c.get("total_rows"), c.get("current_rows"), c.get("outside_calendar"),
-                    o.error, seq, self.store.run_id,
+                    o.error, o.seconds, seq, self.store.run_id,
                 )
             )
         self.store.append_report(self.spark.createDataFrame(rows, STORED_REPORT))
 
 
+def present_extracts(sources: Sources, tables: list[str]) -> dict[str, set[dt.date]]:
+    """Which extract dates each table holds, from one small aggregation over all tables."""
+    if not tables:
+        return {}
+    parts = [sources.table(t).select(F.lit(t).alias("t"), "extract_date") for t in tables]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    out: dict[str, set[dt.date]] = {t: set() for t in tables}
+    for r in union.distinct().collect():
+        if r["extract_date"] is not None:
+            out[r["t"]].add(r["extract_date"])
+    return out
+
+
 def _schema(name: str) -> StructType:
     return {
         "dim_products": DIM_PRODUCTS,

@@ -105,34 +105,83 @@ def _key_cols(rule: TableRule, prefix: str = "__k_") -> list[Column]:
     return [rule.compared(k).alias(prefix + k) for k in rule.keys]
 
 
-def valid_rows(df: DataFrame, rule: TableRule) -> DataFrame:
-    """The valid rows of any number of extracts, one per (extract_date, key), declared columns.
-
-    One shuffle on the key with partial aggregation. Under a normaliser, the kept row is the
-    smallest spelling among the rows that compare equal.
-    """
+def _key_groups_minmax(df: DataFrame, rule: TableRule) -> DataFrame:
+    """One row per (extract_date, compared key) with the smallest and largest row as structs."""
     df = rule.conformed(df)
-    keys = [f"__k_{k}" for k in rule.keys]
     if rule.normalize is None:
         payload = F.struct(*[F.col(c) for c in rule.others])
-        grouped = df.groupBy("extract_date", *[F.col(k).alias(f"__k_{k}") for k in rule.keys]).agg(
+        return df.groupBy("extract_date", *[F.col(k).alias(f"__k_{k}") for k in rule.keys]).agg(
             F.min(payload).alias("__lo"), F.max(payload).alias("__hi")
         )
-        ok = grouped.filter(_all_not_null(keys) & F.col("__lo").eqNullSafe(F.col("__hi")))
-        return ok.select(
-            *[F.col(f"__k_{k}").alias(k) for k in rule.keys],
-            *[F.col(f"__lo.{c}").alias(c) for c in rule.others],
-            "extract_date",
-        ).select(*rule.columns)
     cmp = F.struct(*[rule.compared(c).alias(c) for c in rule.others])
     spelling = F.struct(*[F.col(c) for c in rule.columns if c != "extract_date"])
-    grouped = df.groupBy("extract_date", *_key_cols(rule)).agg(
+    return df.groupBy("extract_date", *_key_cols(rule)).agg(
         F.min(cmp).alias("__lo"), F.max(cmp).alias("__hi"), F.min(spelling).alias("__row")
     )
-    ok = grouped.filter(_all_not_null(keys) & F.col("__lo").eqNullSafe(F.col("__hi")))
-    return ok.select(
-        *[F.col(f"__row.{c}").alias(c) for c in rule.columns if c != "extract_date"], "extract_date"
-    ).select(*rule.columns)
+
+
+class Validation:
+    """Valid rows and set-aside rows of one table, from a single aggregation by key.
+
+    ``cache=True`` keeps the per-key aggregate so both views are computed from one shuffle.
+    """
+
+    def __init__(self, df: DataFrame, rule: TableRule, cache: bool = False):
+        self.df = df
+        self.rule = rule
+        self.groups = _key_groups_minmax(df, rule)
+        self._cached = cache
+        if cache:
+            self.groups = self.groups.persist()
+        self._keys = [f"__k_{k}" for k in rule.keys]
+
+    def _ok(self) -> Column:
+        return _all_not_null(self._keys) & F.col("__lo").eqNullSafe(F.col("__hi"))
+
+    def valid(self) -> DataFrame:
+        rule = self.rule
+        ok = self.groups.filter(self._ok())
+        if rule.normalize is None:
+            return ok.select(
+                *[F.col(f"__k_{k}").alias(k) for k in rule.keys],
+                *[F.col(f"__lo.{c}").alias(c) for c in rule.others],
+                "extract_date",
+            ).select(*rule.columns)
+        return ok.select(
+            *[F.col(f"__row.{c}").alias(c) for c in rule.columns if c != "extract_date"], "extract_date"
+        ).select(*rule.columns)
+
+    def quarantined(self) -> DataFrame:
+        """The set-aside source rows, all source columns kept, with ``row_key`` and ``reason``.
+
+        Null-key rows are a filter; conflicting rows a semi join against the conflicting keys,
+        which adaptive execution broadcasts when they are few.
+        """
+        rule = self.rule
+        raw = self.df.select("*", *[rule.conformed_key(k).alias(f"__k_{k}") for k in rule.keys])
+        null_rows = raw.filter(~_all_not_null(self._keys)).withColumn("reason", F.lit("null_key"))
+        conflicting = self.groups.filter(
+            _all_not_null(self._keys) & ~F.col("__lo").eqNullSafe(F.col("__hi"))
+        ).select("extract_date", *self._keys)
+        conf_rows = raw.join(conflicting, ["extract_date", *self._keys], "left_semi").withColumn(
+            "reason", F.lit("conflicting_key")
+        )
+        return null_rows.unionByName(conf_rows).select(
+            F.lit(rule.table).alias("table"), _row_key(rule).alias("row_key"), "reason", *rule.columns
+        )
+
+    def release(self) -> None:
+        if self._cached:
+            self.groups.unpersist()
+
+
+def valid_rows(df: DataFrame, rule: TableRule) -> DataFrame:
+    """The valid rows of any number of extracts, one per (extract_date, key), declared columns.
+
+    One shuffle on the key with partial aggregation. Under a normaliser, the kept row is the
+    smallest spelling among the rows that compare equal.
+    """
+    return Validation(df, rule).valid()
 
 
 def _all_not_null(cols: list[str]) -> Column:
@@ -196,18 +245,5 @@ def quarantine_summary(df: DataFrame, rule: TableRule) -> DataFrame:
 
 
 def quarantine_rows(df: DataFrame, rule: TableRule) -> DataFrame:
-    """The set-aside source rows themselves, every source column kept, with reason and row key.
-
-    Null-key rows are found by a filter; conflicting ones by a join to the (small) set of
-    conflicting keys, which Spark broadcasts at run time when it is small.
-    """
-    conformed = df.select("*", *[rule.conformed_key(k).alias(f"__k_{k}") for k in rule.keys])
-    keys = [f"__k_{k}" for k in rule.keys]
-    null_rows = conformed.filter(~_all_not_null(keys)).withColumn("reason", F.lit("null_key"))
-    g = key_groups(df, rule)
-    conflicting = g.filter(~F.col("null_key") & (F.col("distinct_rows") > 1)).select("extract_date", *keys)
-    conf_rows = conformed.join(conflicting, ["extract_date", *keys], "left_semi").withColumn(
-        "reason", F.lit("conflicting_key")
-    )
-    both = null_rows.unionByName(conf_rows)
-    return both.select(F.lit(rule.table).alias("table"), _row_key(rule).alias("row_key"), "reason", *rule.columns)
+    """The set-aside source rows themselves, every source column kept, with reason and row key."""
+    return Validation(df, rule).quarantined()
