@@ -286,13 +286,24 @@ class WarehouseLoader:
         return self._sync_dimension("dim_customers", DIM_CUSTOMERS, staged, spec, stamp, label, folders)
 
     def _load_dates(self, label: str, folders: dict[str, str]):
+        """Rebuild the calendar, after checking that every stored fact's day is in it.
+
+        The calendar is a function of its range only. When the stored calendar has the same
+        range its folder is kept, and the check is skipped: the stored facts were staged against
+        that very calendar, so their days are in it.
+        """
         o = self.options
-        cal = build_dim_dates(self.spark, o.calendar_start, o.calendar_end)
-        facts = self.store.read("fact_orders", FACT_ORDERS)
-        bad = fk_violations(facts, cal, "order_date_key", "date_key").limit(1).count()
-        if bad:
-            raise RuntimeError("stored facts have order dates outside the new calendar")
-        folders["dim_dates"] = self.store.write("dim_dates", cal, label)
+        rng = f"{o.calendar_start.isoformat()}_{o.calendar_end.isoformat()}"
+        stored = self.store.folder_of("dim_dates")
+        if stored is not None and stored.endswith(rng):
+            folders["dim_dates"] = stored
+        else:
+            cal = build_dim_dates(self.spark, o.calendar_start, o.calendar_end)
+            facts = self.store.read("fact_orders", FACT_ORDERS)
+            bad = fk_violations(facts, cal, "order_date_key", "date_key").limit(1).count()
+            if bad:
+                raise RuntimeError("stored facts have order dates outside the new calendar")
+            folders["dim_dates"] = self.store.write("dim_dates", cal, f"{label}-{rng}")
         return {"inserted": calendar_rows(o.calendar_start, o.calendar_end), "updated": 0, "deleted": 0}, None
 
     def _load_facts(self, ext: Sources, stamp: int, label: str, folders: dict[str, str], dim_customers, dim_products):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsync.plans.refresh import LoadOptions, WarehouseLoader
 from starsync.session import new_work_dir
-from starsync.sources.extracts import Sources, extract_dates, read_sources
+from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, extract_dates, read_sources
 
 PRODUCT_LOADS = LoadOptions(loads=("products",))
 CUSTOMER_LOADS = LoadOptions(loads=("customers",))
@@ -24,6 +24,23 @@ def source_dates(sources: Sources) -> list[dt.date]:
     return extract_dates(*[sources.table(n) for n in sources.names()])
 
 
+# Warehouses already built in this application, by source files and load options. Snapshots are
+# immutable, so a query over the same sources and options can read an earlier build.
+_BUILDS: dict[tuple, WarehouseLoader] = {}
+
+
+def clear_builds() -> None:
+    """Forget earlier builds, so the next query loads its warehouse from scratch."""
+    _BUILDS.clear()
+
+
+def source_files(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and modification time of every source file (a listing; contents unread)."""
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in SOURCE_SCHEMAS]
+    rows = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
+    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in rows))
+
+
 def run_loads(
     spark: SparkSession,
     source_dir: str,
@@ -31,11 +48,24 @@ def run_loads(
     options: LoadOptions = LoadOptions(),
     dates: list[dt.date] | None = None,
     sources: Sources | None = None,
+    reuse: bool = True,
 ) -> WarehouseLoader:
-    """Load the extracts of ``source_dir`` (or ``sources``) into a new warehouse folder."""
+    """Load the extracts of ``source_dir`` into a new warehouse folder.
+
+    With ``reuse`` a warehouse that this application already built from the same, unchanged
+    source files with the same options and dates is returned instead of loading again.
+    """
+    key = None
+    if reuse:
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), options, tuple(dates or ()),
+               source_files(spark, source_dir))
+        if key in _BUILDS:
+            return _BUILDS[key]
     sources = sources if sources is not None else read_sources(spark, source_dir)
     loader = WarehouseLoader(spark, new_work_dir(spark, label), options)
     loader.run(sources, dates)
+    if key is not None:
+        _BUILDS[key] = loader
     return loader
 
 

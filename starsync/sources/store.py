@@ -76,7 +76,7 @@ class WarehouseStore:
     # -- tables -----------------------------------------------------------------------------
     def write(self, table: str, df: DataFrame, label: str) -> str:
         """Write a new snapshot folder of ``table``; returns the folder name (not yet committed)."""
-        folder = f"{label}-{uuid.uuid4().hex[:8]}"
+        folder = f"{uuid.uuid4().hex[:8]}-{label}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{folder}")
         return folder
 
