@@ -41,6 +41,7 @@ from starsync.plans.star import (
     PRODUCT_SPEC,
     day_key,
 )
+from starsync.schema import BIGINT, DOUBLE, INT, STRING, struct
 from starsync.session import apply_adaptive_settings
 from starsync.sources.extracts import Sources
 from starsync.sources.store import WarehouseStore
@@ -56,10 +57,10 @@ SYNC_FAILED = "ETL to Sync tables failed! Common Issues: Tables missing"
 DATES_OK = "ETL to Fill DimDates table was successful!"
 DATES_FAILED = "ETL to Fill DimDates table failed! Common Issues: Tables missing"
 
-STORED_REPORT = StructType.fromDDL(
-    "load_date INT, object STRING, status STRING, inserted BIGINT, updated BIGINT, deleted BIGINT, "
-    "unchanged BIGINT, total_rows BIGINT, current_rows BIGINT, outside_calendar BIGINT, "
-    "error STRING, seconds DOUBLE, seq INT, run_id STRING"
+STORED_REPORT = struct(
+    ("load_date", INT), ("object", STRING), ("status", STRING), ("inserted", BIGINT), ("updated", BIGINT),
+    ("deleted", BIGINT), ("unchanged", BIGINT), ("total_rows", BIGINT), ("current_rows", BIGINT),
+    ("outside_calendar", BIGINT), ("error", STRING), ("seconds", DOUBLE), ("seq", INT), ("run_id", STRING),
 )
 
 ALL_LOADS = ("products", "customers", "dates", "facts")

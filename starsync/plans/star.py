@@ -4,30 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql.types import StructType
+from starsync.schema import BIGINT, INT, MONEY, STRING, struct
 
 from starsync.operators.merge import MergeSpec
 from starsync.operators.scd2 import Scd2Spec
 from starsync.sources.validate import fold_case_and_trailing_blanks
 
-DIM_PRODUCTS = StructType.fromDDL(
-    "product_key BIGINT, product_id BIGINT, product_name STRING, product_category_id BIGINT, "
-    "product_category_name STRING, start_date INT, end_date INT, is_current INT"
+DIM_PRODUCTS = struct(
+    ("product_key", BIGINT), ("product_id", BIGINT), ("product_name", STRING), ("product_category_id", BIGINT),
+    ("product_category_name", STRING), ("start_date", INT), ("end_date", INT), ("is_current", INT),
 )
-DIM_CUSTOMERS = StructType.fromDDL(
-    "customer_key BIGINT, customer_id STRING, customer_name STRING, customer_city STRING, "
-    "customer_country STRING, start_date INT, end_date INT, is_current INT"
+DIM_CUSTOMERS = struct(
+    ("customer_key", BIGINT), ("customer_id", STRING), ("customer_name", STRING), ("customer_city", STRING),
+    ("customer_country", STRING), ("start_date", INT), ("end_date", INT), ("is_current", INT),
 )
-DIM_DATES = StructType.fromDDL(
-    "date_key INT, usa_date_name STRING, month_key INT, month_name STRING, quarter_key INT, "
-    "quarter_name STRING, year_key INT, year_name STRING"
+DIM_DATES = struct(
+    ("date_key", INT), ("usa_date_name", STRING), ("month_key", INT), ("month_name", STRING),
+    ("quarter_key", INT), ("quarter_name", STRING), ("year_key", INT), ("year_name", STRING),
 )
-FACT_ORDERS = StructType.fromDDL(
-    "order_id BIGINT, customer_key BIGINT, order_date_key INT, product_key BIGINT, "
-    "actual_order_unit_price DECIMAL(19,4), actual_order_quantity INT"
+FACT_ORDERS = struct(
+    ("order_id", BIGINT), ("customer_key", BIGINT), ("order_date_key", INT), ("product_key", BIGINT),
+    ("actual_order_unit_price", MONEY), ("actual_order_quantity", INT),
 )
-LOAD_REPORT = StructType.fromDDL(
-    "load_date INT, object STRING, status STRING, inserted BIGINT, updated BIGINT, deleted BIGINT"
+LOAD_REPORT = struct(
+    ("load_date", INT), ("object", STRING), ("status", STRING), ("inserted", BIGINT), ("updated", BIGINT),
+    ("deleted", BIGINT),
 )
 TABLE_SCHEMAS = {
     "dim_products": DIM_PRODUCTS,

@@ -14,24 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsync.schema import BIGINT, DATE, INT, MONEY, STRING, TIMESTAMP_NTZ, struct
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
-    "categories": StructType.fromDDL(
-        "category_id BIGINT, category_name STRING, description STRING, extract_date DATE"
+    "categories": struct(
+        ("category_id", BIGINT), ("category_name", STRING), ("description", STRING), ("extract_date", DATE)
     ),
-    "products": StructType.fromDDL(
-        "product_id BIGINT, product_name STRING, category_id BIGINT, unit_price DECIMAL(19,4), "
-        "discontinued INT, extract_date DATE"
+    "products": struct(
+        ("product_id", BIGINT), ("product_name", STRING), ("category_id", BIGINT), ("unit_price", MONEY),
+        ("discontinued", INT), ("extract_date", DATE),
     ),
-    "customers": StructType.fromDDL(
-        "customer_id STRING, company_name STRING, contact_name STRING, address STRING, "
-        "city STRING, country STRING, extract_date DATE"
+    "customers": struct(
+        ("customer_id", STRING), ("company_name", STRING), ("contact_name", STRING), ("address", STRING),
+        ("city", STRING), ("country", STRING), ("extract_date", DATE),
     ),
-    "order_headers": StructType.fromDDL(
-        "order_id BIGINT, customer_id STRING, order_date TIMESTAMP_NTZ, shipped_date TIMESTAMP_NTZ, "
-        "ship_country STRING, extract_date DATE"
+    "order_headers": struct(
+        ("order_id", BIGINT), ("customer_id", STRING), ("order_date", TIMESTAMP_NTZ),
+        ("shipped_date", TIMESTAMP_NTZ), ("ship_country", STRING), ("extract_date", DATE),
     ),
-    "order_details": StructType.fromDDL(
-        "order_id BIGINT, product_id BIGINT, unit_price DECIMAL(19,4), quantity INT, extract_date DATE"
+    "order_details": struct(
+        ("order_id", BIGINT), ("product_id", BIGINT), ("unit_price", MONEY), ("quantity", INT),
+        ("extract_date", DATE),
     ),
 }
 

@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = StructType.fromDDL(
-    "seq INT, load_date INT, table_name STRING, folder STRING, run_id STRING"
+from starsync.schema import INT, STRING, struct
+
+COMMIT_SCHEMA = struct(
+    ("seq", INT), ("load_date", INT), ("table_name", STRING), ("folder", STRING), ("run_id", STRING)
 )
 
 
