@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -111,11 +112,14 @@ class _Outcome:
 class WarehouseLoader:
     """Loads extracts into a warehouse folder, one committed snapshot per load date."""
 
-    def __init__(self, spark: SparkSession, warehouse: str, options: LoadOptions = LoadOptions()):
+    def __init__(
+        self, spark: SparkSession, warehouse: str, options: LoadOptions = LoadOptions(), fresh: bool = False
+    ):
+        """``warehouse`` is the root folder; ``fresh`` says it is new, so no state is read back."""
         apply_adaptive_settings(spark)
         self.spark = spark
         self.options = options
-        self.store = WarehouseStore(spark, warehouse)
+        self.store = WarehouseStore(spark, warehouse, fresh)
         # Largest surrogate key per dimension as of the last commit; carried from load to load.
         self._max_keys: dict[str, int] = {}
         self._pending_max_keys: dict[str, int] = {}
@@ -170,20 +174,23 @@ class WarehouseLoader:
         def missing(load: str) -> list[str]:
             return [t for t in SOURCES_OF[load] if day not in present.get(t, set())]
 
-        new_products = new_customers = None
+        # The two dimension loads and the calendar of one date are independent: they run as
+        # concurrent Spark jobs. The fact load needs both dimensions and runs after them.
+        tasks = []
         if "products" in opts.loads:
-            out, new_products = self._guard(
-                OBJECT_PRODUCTS, missing("products"), lambda: self._load_products(ext, stamp, label, folders)
-            )
-            outcomes.append(out)
+            tasks.append((OBJECT_PRODUCTS, missing("products"), lambda: self._load_products(ext, stamp, label, folders)))
         if "customers" in opts.loads:
-            out, new_customers = self._guard(
-                OBJECT_CUSTOMERS, missing("customers"), lambda: self._load_customers(ext, stamp, label, folders)
-            )
-            outcomes.append(out)
+            tasks.append((OBJECT_CUSTOMERS, missing("customers"), lambda: self._load_customers(ext, stamp, label, folders)))
         if "dates" in opts.loads:
-            out, _ = self._guard(OBJECT_DATES, [], lambda: self._load_dates(label, folders))
+            tasks.append((OBJECT_DATES, [], lambda: self._load_dates(label, folders)))
+        with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+            results = list(pool.map(lambda t: self._guard(*t), tasks))
+        extras = {}
+        for (obj, _, _), (out, extra) in zip(tasks, results, strict=True):
             outcomes.append(out)
+            extras[obj] = extra
+        new_products = extras.get(OBJECT_PRODUCTS)
+        new_customers = extras.get(OBJECT_CUSTOMERS)
         if "facts" in opts.loads:
             dims_ok = all(o.ok for o in outcomes)
             if not dims_ok:

@@ -62,7 +62,7 @@ def run_loads(
         if key in _BUILDS:
             return _BUILDS[key]
     sources = sources if sources is not None else read_sources(spark, source_dir)
-    loader = WarehouseLoader(spark, new_work_dir(spark, label), options)
+    loader = WarehouseLoader(spark, new_work_dir(spark, label), options, fresh=True)
     loader.run(sources, dates)
     if key is not None:
         _BUILDS[key] = loader
@@ -90,7 +90,7 @@ def resume_refresh(spark: SparkSession, source_dir: str, stop_after: int = 2) ->
     sources = read_sources(spark, source_dir)
     dates = source_dates(sources)
     root = new_work_dir(spark, "resume")
-    WarehouseLoader(spark, root).run(sources, dates[:stop_after])
+    WarehouseLoader(spark, root, fresh=True).run(sources, dates[:stop_after])
     return WarehouseLoader(spark, root).run(sources, dates[stop_after:])
 
 
@@ -102,5 +102,5 @@ def reload_same_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = read_sources(spark, source_dir)
     dates = source_dates(sources)
     root = new_work_dir(spark, "reload")
-    WarehouseLoader(spark, root).run(sources, dates)
+    WarehouseLoader(spark, root, fresh=True).run(sources, dates)
     return WarehouseLoader(spark, root).run(sources, dates[-1:])

@@ -41,11 +41,12 @@ class Commit:
 class WarehouseStore:
     """Reads and writes table snapshots under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` says the root folder is new (nothing to read back)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
-        self._commits: list[Commit] = self._read_commits()
+        self._commits: list[Commit] = [] if fresh else self._read_commits()
 
     # -- commit log -------------------------------------------------------------------------
     def _read_commits(self) -> list[Commit]:
