@@ -322,9 +322,19 @@ class WarehouseLoader:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
             dim_products = self.store.read("dim_products", DIM_PRODUCTS)
-        staged = stage_fact_orders(
-            details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end
+        # The staged facts are written once to a scratch folder. Lines of orders outside the
+        # calendar are counted in that write's final stage (exactly once, even when tasks are
+        # retried), and the merge below reads a materialized input.
+        flagged = stage_fact_orders(
+            details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True
         ).drop("extract_date")
+        staged_obs = Observation(f"staged_{label}")
+        outside = F.coalesce(F.sum(F.when(~F.col("in_calendar"), 1).otherwise(0)), F.lit(0))
+        scratch = f"{self.store.root}/_scratch/{label}-staged-facts-{self.store.run_id}"
+        flagged.observe(staged_obs, outside.alias("outside_calendar")).filter(F.col("in_calendar")).drop(
+            "in_calendar"
+        ).write.mode("errorifexists").parquet(scratch)
+        staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
         target = self.store.read("fact_orders", FACT_ORDERS)
         classified = merge_snapshot(target, staged, o.fact_merge)
         obs = Observation(f"fact_orders_{label}")
@@ -341,6 +351,7 @@ class WarehouseLoader:
             "deleted": int(m[DELETE]),
             "unchanged": int(m[UNCHANGED]),
             "total_rows": int(m[INSERT]) + int(m[UPDATE]) + int(m[UNCHANGED]),
+            "outside_calendar": int(staged_obs.get["outside_calendar"]),
         }
         return counts, None
 

@@ -102,19 +102,23 @@ def header_keys(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
     versions: str = "latest",
+    flag_outside: bool = False,
 ) -> DataFrame:
-    """Per order: customer key and calendar day key; undated, out-of-calendar and unknown
-    customers dropped. Computed on headers, before lines are joined, so that the customer
-    lookup shuffles the order headers and not the (much larger) order lines."""
-    dated = valid_headers.filter(in_calendar("order_date", start, end)).select(
+    """Per order: customer key and calendar day key; undated orders and unknown customers
+    dropped. Orders outside the calendar are dropped too, or, with ``flag_outside``, kept with
+    ``in_calendar`` false so that their lines can be counted. Computed on headers, before lines
+    are joined, so that the customer lookup shuffles the order headers and not the (much
+    larger) order lines."""
+    cal = in_calendar("order_date", start, end)
+    dated = valid_headers.filter(F.col("order_date").isNotNull() if flag_outside else cal).select(
         "extract_date",
         "order_id",
         fixed_string("customer_id", CUSTOMER_ID_WIDTH).alias("customer_id"),
         date_key("order_date").alias("order_date_key"),
+        cal.alias("in_calendar"),
     )
-    return lookup_key(dated, dim_customers, [("customer_id", "customer_id")], "customer_key", versions).select(
-        "extract_date", "order_id", "customer_key", "order_date_key"
-    )
+    out = lookup_key(dated, dim_customers, [("customer_id", "customer_id")], "customer_key", versions)
+    return out.select("extract_date", "order_id", "customer_key", "order_date_key", *(["in_calendar"] if flag_outside else []))
 
 
 def stage_fact_orders(
@@ -125,6 +129,7 @@ def stage_fact_orders(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
     versions: str = "latest",
+    flag_outside: bool = False,
 ) -> DataFrame:
     """One fact row per order line: four keys and two measures (nulls kept).
 
@@ -132,8 +137,9 @@ def stage_fact_orders(
     product key (adaptive skew handling for very popular products); one join on
     (extract_date, order_id) brings both together. ``versions="all"`` joins every version of a
     customer and product instead of the latest, one row per line and version pair.
+    ``flag_outside`` keeps lines of orders outside the calendar with ``in_calendar`` false.
     """
-    hk = header_keys(valid_headers, dim_customers, start, end, versions)
+    hk = header_keys(valid_headers, dim_customers, start, end, versions, flag_outside)
     lines = lookup_key(
         valid_details.select("extract_date", "order_id", "product_id", "unit_price", "quantity"),
         dim_products,
@@ -149,4 +155,5 @@ def stage_fact_orders(
         "product_key",
         money("unit_price").alias("actual_order_unit_price"),
         whole_int("quantity").alias("actual_order_quantity"),
+        *(["in_calendar"] if flag_outside else []),
     )
