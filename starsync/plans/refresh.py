@@ -191,29 +191,39 @@ class WarehouseLoader:
             extras[obj] = extra
         new_products = extras.get(OBJECT_PRODUCTS)
         new_customers = extras.get(OBJECT_CUSTOMERS)
-        if "facts" in opts.loads:
-            dims_ok = all(o.ok for o in outcomes)
-            if not dims_ok:
-                outcomes.append(_Outcome(OBJECT_FACTS, False, error="skipped: a dimension load of this date failed"))
-            else:
-                out, _ = self._guard(
-                    OBJECT_FACTS,
-                    missing("facts"),
-                    lambda: self._load_facts(ext, stamp, label, folders, new_customers, new_products),
-                )
-                outcomes.append(out)
-        if all(o.ok for o in outcomes) and self.options.write_quarantine:
-            try:
-                self._write_quarantine(label, folders)
-            except Exception as e:  # the date is not committed without its quarantine
-                outcomes.append(_Outcome("quarantine", False, error=f"{type(e).__name__}: {e}"[:2000]))
+        dims_ok = all(o.ok for o in outcomes)
+        quarantine = None
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            if "facts" in opts.loads and dims_ok and not missing("facts"):
+                headers = self._validated(ext, "order_headers", label, folders)
+                details = self._validated(ext, "order_details", label, folders)
+            # The set-aside rows of every table are written while the facts load.
+            if dims_ok and opts.write_quarantine:
+                quarantine = pool.submit(self._guard, "quarantine", [], lambda: self._write_quarantine(label, folders))
+            if "facts" in opts.loads:
+                if not dims_ok:
+                    outcomes.append(_Outcome(OBJECT_FACTS, False, error="skipped: a dimension load of this date failed"))
+                else:
+                    out, _ = self._guard(
+                        OBJECT_FACTS,
+                        missing("facts"),
+                        lambda: self._load_facts(stamp, label, folders, headers, details, new_customers, new_products),
+                    )
+                    outcomes.append(out)
+            q_out = quarantine.result()[0] if quarantine is not None else None
         for v in self._validations:
             v.release()
-        if all(o.ok for o in outcomes):
-            self.store.commit(seq, stamp, folders)
-            self._max_keys.update(self._pending_max_keys)
+        committed = all(o.ok for o in outcomes) and (q_out is None or q_out.ok)
+        if q_out is not None and not q_out.ok:
+            outcomes.append(q_out)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            # The commit row and the report rows are independent small writes.
+            report = pool.submit(self._write_report, stamp, seq, outcomes)
+            if committed:
+                self.store.commit(seq, stamp, folders)
+                self._max_keys.update(self._pending_max_keys)
+            report.result()
         self._pending_max_keys = {}
-        self._write_report(stamp, seq, outcomes)
 
     def _guard(self, obj: str, missing_tables: list[str], fn):
         if missing_tables:
@@ -237,7 +247,7 @@ class WarehouseLoader:
         self._validations.append(v)
         return v.valid()
 
-    def _write_quarantine(self, label: str, folders: dict[str, str]) -> None:
+    def _write_quarantine(self, label: str, folders: dict[str, str]):
         """All set-aside rows of the date in one table: source table, key, reason, and the
         source row itself as JSON (every column kept)."""
         parts = [
@@ -252,11 +262,13 @@ class WarehouseLoader:
             for p in parts[1:]:
                 rows = rows.unionByName(p)
             folders["quarantine"] = self.store.write("quarantine", rows, label)
+        return {}, None
 
     def _sync_dimension(self, table: str, schema: StructType, staged: DataFrame, spec: Scd2Spec, stamp: int, label: str, folders: dict[str, str]):
         dim = self.store.read(table, schema)
         if table not in self._max_keys:
-            self._max_keys[table] = dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0
+            stored = self.store.folder_of(table) is not None
+            self._max_keys[table] = (dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0) if stored else 0
         scratch = f"{self.store.root}/_scratch/{label}-{table}-{self.store.run_id}"
         res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history, self._max_keys[table], scratch)
         obs = Observation(f"{table}_{label}")
@@ -314,10 +326,8 @@ class WarehouseLoader:
             folders["dim_dates"] = self.store.write("dim_dates", cal, f"{label}-{rng}")
         return {"inserted": calendar_rows(o.calendar_start, o.calendar_end), "updated": 0, "deleted": 0}, None
 
-    def _load_facts(self, ext: Sources, stamp: int, label: str, folders: dict[str, str], dim_customers, dim_products):
+    def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers, details, dim_customers, dim_products):
         o = self.options
-        headers = self._validated(ext, "order_headers", label, folders)
-        details = self._validated(ext, "order_details", label, folders)
         if dim_customers is None:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
