@@ -244,3 +244,35 @@ def dropped_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).groupBy("extract_date", "reason").agg(
         F.count(F.lit(1)).alias("lines")
     )
+
+
+# -- reports over the finished star --------------------------------------------------------------
+def sales_by_month_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity and lines per calendar month and product category of the finished facts.
+
+    The facts are first reduced to (month, product key) with map-side partial aggregation, so
+    the joins to the product history and the calendar see aggregated rows, not every line.
+    Revenue is price times quantity; a line with a null measure adds nothing to the sums.
+    """
+    loader = run_loads(spark, source_dir, "facts")
+    f = loader.table("fact_orders")
+    per_product = f.groupBy(
+        (F.col("order_date_key") / 100).cast("int").alias("month_key"), "product_key"
+    ).agg(
+        F.sum(F.col("actual_order_unit_price") * F.col("actual_order_quantity")).alias("revenue"),
+        F.sum("actual_order_quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    p = loader.table("dim_products").select("product_key", "product_category_name")
+    months = loader.table("dim_dates").select("month_key", "month_name").distinct()
+    return (
+        per_product.join(p, "product_key")
+        .groupBy("month_key", "product_category_name")
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+        )
+        .join(months, "month_key")
+        .select("month_key", "month_name", "product_category_name", "lines", "quantity", "revenue")
+    )

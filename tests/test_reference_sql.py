@@ -37,6 +37,7 @@ QUERIES = {
     "warehouse_readout": facts.warehouse_readout,
     "calendar_fk_violations": facts.calendar_fk_violations,
     "dropped_order_lines": facts.dropped_order_lines,
+    "sales_by_month_and_category": facts.sales_by_month_and_category,
     "join_order_lines": facts.join_order_lines,
     "order_date_keys": facts.order_date_keys,
     "lookup_product_keys": facts.lookup_product_keys,
