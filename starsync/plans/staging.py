@@ -15,7 +15,8 @@ from starsync.functions.conform import bounded_string, fixed_string, money, whol
 from starsync.functions.dates import date_key
 from starsync.operators.keys import lookup_key
 from starsync.plans.star import CALENDAR_END, CALENDAR_START, TEXT_BOUND
-from starsync.sources.validate import CUSTOMER_ID_WIDTH
+from starsync.sources.extracts import Sources
+from starsync.sources.validate import CUSTOMER_ID_WIDTH, rule_for, valid_rows
 
 
 def stage_products(valid_products: DataFrame, valid_categories: DataFrame) -> DataFrame:
@@ -157,3 +158,27 @@ def stage_fact_orders(
         whole_int("quantity").alias("actual_order_quantity"),
         *(["in_calendar"] if flag_outside else []),
     )
+
+
+def register_staging_views(
+    sources: Sources,
+    dim_customers: DataFrame | None = None,
+    dim_products: DataFrame | None = None,
+) -> list[str]:
+    """Register the staging transforms as temporary views for SQL users.
+
+    Views: ``valid_<table>`` for every source table, ``stage_products``, ``stage_customers``
+    and, when both dimensions are given, ``stage_fact_orders``. A view is evaluated on each use
+    and registering it again replaces it. Returns the view names.
+    """
+    valid = {t: valid_rows(sources.table(t), rule_for(t)) for t in sources.names()}
+    views = {f"valid_{t}": df for t, df in valid.items()}
+    views["stage_products"] = stage_products(valid["products"], valid["categories"])
+    views["stage_customers"] = stage_customers(valid["customers"])
+    if dim_customers is not None and dim_products is not None:
+        views["stage_fact_orders"] = stage_fact_orders(
+            valid["order_details"], valid["order_headers"], dim_customers, dim_products
+        )
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)

@@ -104,3 +104,13 @@ def test_fk_violations(spark):
     child = spark.createDataFrame([(1, 19980101), (2, None), (3, 19970101)], "id int, d int")
     parent = spark.createDataFrame([(19980101,)], "date_key int")
     assert [r["id"] for r in fk_violations(child, parent, "d", "date_key").collect()] == [3]
+
+
+def test_staging_views_for_sql(spark, small):
+    from starsync.plans.staging import register_staging_views
+    from starsync.sources.extracts import read_sources
+
+    names = register_staging_views(read_sources(spark, small))
+    assert "stage_products" in names and "valid_order_details" in names
+    n = spark.sql("SELECT count(*) FROM stage_products WHERE product_name IS NOT NULL").first()[0]
+    assert n > 0
