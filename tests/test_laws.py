@@ -10,7 +10,6 @@ from starsync.plans.facts import _staged_facts
 from starsync.plans.refresh import OBJECT_FACTS, OBJECT_PRODUCTS
 from starsync.plans.runs import run_loads, source_dates
 from starsync.sources.extracts import read_sources
-from starsync.sources.validate import rule_for, valid_rows
 from starsync.streaming import extract_stream
 
 
