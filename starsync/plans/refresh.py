@@ -332,29 +332,41 @@ class WarehouseLoader:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
             dim_products = self.store.read("dim_products", DIM_PRODUCTS)
-        # The staged facts are written once to a scratch folder. Lines of orders outside the
-        # calendar are counted in that write's final stage (exactly once, even when tasks are
-        # retried), and the merge below reads a materialized input.
+        # The staged facts are written once. Lines of orders outside the calendar are counted in
+        # that write's final stage (exactly once, even when tasks are retried). Under the mirror
+        # rule (null-safe, deletes on) the table after the merge is exactly the staged facts, so
+        # that write is the new snapshot and the merge join only counts actions. Otherwise the
+        # staged facts go to a scratch folder and the merged rows are written from the join.
         flagged = stage_fact_orders(
             details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True
         ).drop("extract_date")
         staged_obs = Observation(f"staged_{label}")
         outside = F.coalesce(F.sum(F.when(~F.col("in_calendar"), 1).otherwise(0)), F.lit(0))
-        scratch = f"{self.store.root}/_scratch/{label}-staged-facts-{self.store.run_id}"
-        flagged.observe(staged_obs, outside.alias("outside_calendar")).filter(F.col("in_calendar")).drop(
-            "in_calendar"
-        ).write.mode("errorifexists").parquet(scratch)
-        staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
+        staged_rows = flagged.observe(staged_obs, outside.alias("outside_calendar")).filter(
+            F.col("in_calendar")
+        ).drop("in_calendar")
+        mirror = o.fact_merge.null_safe and o.fact_merge.delete_missing
         target = self.store.read("fact_orders", FACT_ORDERS)
-        classified = merge_snapshot(target, staged, o.fact_merge)
-        obs = Observation(f"fact_orders_{label}")
-        a = F.col("action")
-        observed = classified.observe(
-            obs,
-            *[F.coalesce(F.sum(F.when(a == x, 1).otherwise(0)), F.lit(0)).alias(x) for x in (INSERT, UPDATE, DELETE, UNCHANGED)],
-        )
-        folders["fact_orders"] = self.store.write("fact_orders", merged_rows(observed, o.fact_merge), label)
-        m = obs.get
+        if mirror:
+            folder = self.store.write("fact_orders", staged_rows, label)
+            staged = self.store.read_uncommitted("fact_orders", folder, FACT_ORDERS)
+            m = {x: 0 for x in (INSERT, UPDATE, DELETE, UNCHANGED)}
+            for r in merge_snapshot(target, staged, o.fact_merge).groupBy("action").count().collect():
+                m[r["action"]] = int(r["count"])
+            folders["fact_orders"] = folder
+        else:
+            scratch = f"{self.store.root}/_scratch/{label}-staged-facts-{self.store.run_id}"
+            staged_rows.write.mode("errorifexists").parquet(scratch)
+            staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
+            classified = merge_snapshot(target, staged, o.fact_merge)
+            obs = Observation(f"fact_orders_{label}")
+            a = F.col("action")
+            observed = classified.observe(
+                obs,
+                *[F.coalesce(F.sum(F.when(a == x, 1).otherwise(0)), F.lit(0)).alias(x) for x in (INSERT, UPDATE, DELETE, UNCHANGED)],
+            )
+            folders["fact_orders"] = self.store.write("fact_orders", merged_rows(observed, o.fact_merge), label)
+            m = obs.get
         counts = {
             "inserted": int(m[INSERT]),
             "updated": int(m[UPDATE]),
