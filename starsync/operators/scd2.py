@@ -130,10 +130,16 @@ class Scd2Result:
     carries its action (insert on the opened row; update, delete or unchanged on the old row).
     ``counts_of`` turns an observation of it into counts; ``columns`` drops it. Write it, then call
     ``release`` to drop the cached classification. ``changes`` has one row per member seen on
-    either side, with ``action``.
+    either side, with ``action``. The dimension is also given in three parts, each with the same
+    ``action`` column: ``history`` (versions closed before this load, restamped if asked),
+    ``closed`` (versions this load closes) and ``current`` (the live versions afterwards), so
+    that a caller can keep closed history as append-only files.
     """
 
     dimension: DataFrame
+    history: DataFrame
+    closed: DataFrame
+    current: DataFrame
     changes: DataFrame
     opened: DataFrame
     expired: DataFrame
@@ -218,8 +224,16 @@ def scd2_sync(
     changes = j.select(
         *[F.coalesce(F.col(f"t_{k}"), F.col(f"s_{k}")).alias(k) for k in spec.business_keys], "action"
     )
+    hist_part = history.select(*spec.columns, F.lit(None).cast("string").alias("action"))
+    closed_part = old.filter(closing).select(*spec.columns, "action")
+    current_part = old.filter(~closing).select(*spec.columns, "action").unionByName(
+        opened.select(*spec.columns, F.when(F.col("action") == INSERT, INSERT).alias("action"))
+    )
     return Scd2Result(
         dimension=dimension,
+        history=hist_part,
+        closed=closed_part,
+        current=current_part,
         changes=changes,
         opened=opened.select(*spec.columns),
         expired=old.filter(F.col("action") == UPDATE).select(*spec.columns),

@@ -65,6 +65,7 @@ STORED_REPORT = struct(
 )
 
 ALL_LOADS = ("products", "customers", "dates", "facts")
+HISTORY_PARTS = 16  # closed-history folders a dimension may have before they are compacted
 SOURCES_OF = {
     "products": ("products", "categories"),
     "customers": ("customers",),
@@ -123,6 +124,9 @@ class WarehouseLoader:
         # Largest surrogate key per dimension as of the last commit; carried from load to load.
         self._max_keys: dict[str, int] = {}
         self._pending_max_keys: dict[str, int] = {}
+        # Rows per dimension as of the last commit (every opened version adds one).
+        self._totals: dict[str, int] = {}
+        self._pending_totals: dict[str, int] = {}
 
     # -- public -----------------------------------------------------------------------------
     def run(self, sources: Sources, dates: list[dt.date] | None = None, load_dates: list[int] | None = None) -> DataFrame:
@@ -222,8 +226,10 @@ class WarehouseLoader:
             if committed:
                 self.store.commit(seq, stamp, folders)
                 self._max_keys.update(self._pending_max_keys)
+                self._totals.update(self._pending_totals)
             report.result()
         self._pending_max_keys = {}
+        self._pending_totals = {}
 
     def _guard(self, obj: str, missing_tables: list[str], fn):
         if missing_tables:
@@ -264,34 +270,51 @@ class WarehouseLoader:
             folders["quarantine"] = self.store.write("quarantine", rows, label)
         return {}, None
 
-    def _sync_dimension(self, table: str, schema: StructType, staged: DataFrame, spec: Scd2Spec, stamp: int, label: str, folders: dict[str, str]):
+    def _sync_dimension(self, table: str, schema: StructType, staged: DataFrame, spec: Scd2Spec, stamp: int, label: str, folders: dict):
+        """One type 2 sync, stored as append-only history plus the current rows.
+
+        The snapshot of a dimension is a list of folders: closed versions (one folder per load
+        that closed any, never rewritten) and one folder of current versions. A load writes only
+        the versions it closes and the new current rows. Restamping rewrites the history; many
+        small history folders are compacted into one.
+        """
         dim = self.store.read(table, schema)
+        stored = self.store.folders_of(table)
         if table not in self._max_keys:
-            stored = self.store.folder_of(table) is not None
-            self._max_keys[table] = (dim.agg(F.max(spec.surrogate_key)).collect()[0][0] or 0) if stored else 0
+            if stored:
+                r = dim.agg(F.max(spec.surrogate_key), F.count(F.lit(1))).collect()[0]
+                self._max_keys[table], self._totals[table] = int(r[0] or 0), int(r[1])
+            else:
+                self._max_keys[table], self._totals[table] = 0, 0
         scratch = f"{self.store.root}/_scratch/{label}-{table}-{self.store.run_id}"
         res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history, self._max_keys[table], scratch)
-        obs = Observation(f"{table}_{label}")
-        out = res.dimension.observe(
-            obs,
-            F.count(F.lit(1)).alias("total_rows"),
-            F.coalesce(F.sum(F.col(spec.current_col)), F.lit(0)).alias("current_rows"),
-            *res.count_columns(),
+        history = [f for f in stored if f.endswith("-closed")]
+        rewrite_history = self.options.restamp_history or len(history) >= HISTORY_PARTS
+        closed = res.closed.unionByName(res.history) if rewrite_history else res.closed
+        closed_obs, current_obs = Observation(f"{table}_{label}_closed"), Observation(f"{table}_{label}_current")
+        closed_folder = self.store.write(
+            table, closed.observe(closed_obs, *res.count_columns()).drop("action"), f"{label}-closed"
+        )
+        current_folder = self.store.write(
+            table,
+            res.current.observe(current_obs, F.count(F.lit(1)).alias("current_rows"), *res.count_columns()).drop("action"),
+            f"{label}-current",
         )
-        folder = self.store.write(table, out.drop("action"), label)
         res.release()
-        folders[table] = folder
-        m = obs.get
-        self._pending_max_keys[table] = self._max_keys[table] + int(m[INSERT]) + int(m[UPDATE])
+        folders[table] = ([] if rewrite_history else history) + [closed_folder, current_folder]
+        c, m = closed_obs.get, current_obs.get
         counts = {
             "inserted": int(m[INSERT]),
-            "updated": int(m[UPDATE]),
-            "deleted": int(m[DELETE]),
+            "updated": int(c[UPDATE]),
+            "deleted": int(c[DELETE]),
             "unchanged": int(m[UNCHANGED]),
-            "total_rows": int(m["total_rows"]),
             "current_rows": int(m["current_rows"]),
         }
-        return counts, self.store.read_uncommitted(table, folder, schema)
+        counts["total_rows"] = self._totals[table] + counts["inserted"] + counts["updated"]
+        self._pending_max_keys[table] = self._max_keys[table] + counts["inserted"] + counts["updated"]
+        self._pending_totals[table] = counts["total_rows"]
+        paths = [f"{self.store.root}/{table}/{f}" for f in folders[table]]
+        return counts, self.spark.read.schema(schema).parquet(*paths)
 
     def _load_products(self, ext: Sources, stamp: int, label: str, folders: dict[str, str]):
         staged = stage_products(

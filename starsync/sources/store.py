@@ -66,9 +66,16 @@ class WarehouseStore:
     def next_seq(self) -> int:
         return max((c.seq for c in self._commits), default=0) + 1
 
-    def commit(self, seq: int, load_date: int, folders: dict[str, str]) -> None:
-        """Make the written folders of one load visible, all together."""
-        new = [Commit(seq, load_date, t, f, self.run_id) for t, f in sorted(folders.items())]
+    def commit(self, seq: int, load_date: int, folders: dict[str, str | list[str]]) -> None:
+        """Make the written folders of one load visible, all together.
+
+        A table may consist of several folders (read together), given as a list.
+        """
+        new = [
+            Commit(seq, load_date, t, f, self.run_id)
+            for t, fs in sorted(folders.items())
+            for f in ([fs] if isinstance(fs, str) else fs)
+        ]
         if not new:
             return
         self.spark.createDataFrame([tuple(c.__dict__.values()) for c in new], COMMIT_SCHEMA).coalesce(
@@ -83,18 +90,24 @@ class WarehouseStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{folder}")
         return folder
 
-    def folder_of(self, table: str, as_of_seq: int | None = None) -> str | None:
+    def folders_of(self, table: str, as_of_seq: int | None = None) -> list[str]:
+        """The folders of the committed snapshot of ``table`` (latest, or as of a commit)."""
         cands = [c for c in self._commits if c.table_name == table and (as_of_seq is None or c.seq <= as_of_seq)]
         if not cands:
-            return None
-        return max(cands, key=lambda c: c.seq).folder
+            return []
+        seq = max(c.seq for c in cands)
+        return sorted(c.folder for c in cands if c.seq == seq)
+
+    def folder_of(self, table: str, as_of_seq: int | None = None) -> str | None:
+        folders = self.folders_of(table, as_of_seq)
+        return folders[-1] if folders else None
 
     def read(self, table: str, schema: StructType, as_of_seq: int | None = None) -> DataFrame:
         """The committed snapshot of ``table`` (latest, or as of a commit); empty if none."""
-        folder = self.folder_of(table, as_of_seq)
-        if folder is None:
+        folders = self.folders_of(table, as_of_seq)
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{f}" for f in folders])
 
     def read_uncommitted(self, table: str, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}")
