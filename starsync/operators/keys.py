@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsync.session import checkpoint_dir
+from starsync.session import checkpoint_dir, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -51,10 +51,11 @@ def assign_keys(
         running += int(n)
     if not offsets:
         return tagged.drop("__mid").withColumn(key_col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[F.lit(x) for pair in offsets for x in pair])
+    ahead = dict(offsets)
+    offset_of = F.array(*[F.lit(ahead.get(p, 0)).cast("bigint") for p in range(max(ahead) + 1)])
     position = F.col("__mid") - F.shiftleft(pid, _POSITION_BITS)
     return tagged.withColumn(
-        key_col, (F.element_at(offset_map, pid) + position + F.lit(1)).cast("bigint")
+        key_col, (F.get(offset_of, pid.cast("int")) + position + F.lit(1)).cast("bigint")
     ).drop("__mid")
 
 
@@ -78,11 +79,12 @@ def lookup_key(
     ``on`` pairs an expression over ``df`` with a business key column of ``dim``. ``versions``
     is ``"latest"`` (the largest key of the business key) or ``"all"`` (one row per version, as a
     literal join against a history table gives). The join is an equi-join; adaptive execution
-    broadcasts the key side when its measured size is small and splits skewed keys otherwise.
+    broadcasts the key side when its measured size is small and splits skewed keys otherwise. It
+    can split only between plain shuffles, so the latest keys, a small table, are stored first.
     """
     dim_keys = [d for _, d in on]
     if versions == "latest":
-        keys = latest_keys(dim, dim_keys, key_col)
+        keys = materialize(latest_keys(dim, dim_keys, key_col), "latest-keys")
     elif versions == "all":
         keys = dim.select(*dim_keys, key_col)
     else:

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from starsync.functions.conform import fixed_string
 from starsync.operators.dml import delete_where as delete_rows
 from starsync.operators.dml import update_where as update_rows
-from starsync.plans.runs import source_dates
 from starsync.plans.star import TEXT_BOUND
-from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, read_sources
+from starsync.session import materialize, new_work_dir
+from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, extract_dates, read_sources
 from starsync.sources.validate import (
     CUSTOMER_ID_WIDTH,
     TABLE_KEYS,
+    Validation,
     quarantine_summary,
     rule_for,
+    set_aside_rows,
     valid_rows,
     validation_report,
 )
@@ -31,17 +33,26 @@ from starsync.sources.validate import (
 TABLES = tuple(SOURCE_SCHEMAS)
 
 
-def validate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per table and extract: rows, exact copies, null keys, conflicting keys, valid rows."""
+def validate_extracts(spark: SparkSession, source_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per table and extract: rows, exact copies, null keys, conflicting keys, valid rows.
+
+    The counts are written to ``report_path`` (a new folder by default) and read back.
+    """
     sources = read_sources(spark, source_dir)
-    return reduce(
-        DataFrame.unionByName, [validation_report(sources.table(t), rule_for(t)) for t in TABLES]
-    )
+    report = reduce(DataFrame.unionByName, [validation_report(sources.table(t), rule_for(t)) for t in TABLES])
+    path = report_path or new_work_dir(spark, "validation-report")
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
 
+def quarantine_source_rows(spark: SparkSession, source_dir: str, rows_path: str | None = None) -> DataFrame:
+    """Per table, extract, key and reason: the rows no load may use, counted.
 
-def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per table, extract, key and reason: the rows no load may use, counted."""
+    The rows themselves are written to ``rows_path`` (a new folder by default), all columns kept.
+    """
     sources = read_sources(spark, source_dir)
+    rows = set_aside_rows([Validation(sources.table(t), rule_for(t)) for t in TABLES])
+    rows.write.parquet(rows_path or new_work_dir(spark, "set-aside-rows"))
     return reduce(
         DataFrame.unionByName, [quarantine_summary(sources.table(t), rule_for(t)) for t in TABLES]
     )
@@ -111,7 +122,7 @@ def _next_extract(dates: list[dt.date]):
 def order_key_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose customer or order date changed between consecutive extracts."""
     s = read_sources(spark, source_dir)
-    dates = source_dates(s)
+    dates = extract_dates(s.order_headers)
     h = valid_rows(s.order_headers, rule_for("order_headers")).select(
         "order_id", "extract_date", "customer_id", "order_date"
     )
@@ -148,7 +159,7 @@ def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     every distinct order day, the first extract on or after it and its position.
     """
     s = read_sources(spark, source_dir)
-    dates = source_dates(s)
+    dates = extract_dates(s.order_headers)
     h = valid_rows(s.order_headers, rule_for("order_headers"))
     first = h.groupBy("order_id").agg(F.min(F.struct("extract_date", "order_date")).alias("f")).select(
         "order_id", F.col("f.extract_date").alias("first_seen"), F.col("f.order_date").alias("order_date")
@@ -181,6 +192,7 @@ def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     p = valid_rows(s.products, rule_for("products")).select(
         "extract_date", "product_id", F.lit(True).alias("__product")
     )
+    h, p = materialize(h, "orders-present"), materialize(p, "products-present")  # joins of plain tables can split frequent keys
     j = d.join(h, ["extract_date", "order_id"], "left").join(p, ["extract_date", "product_id"], "left")
     return j.select(
         "extract_date",
@@ -218,7 +230,7 @@ def approx_distinct_keys_per_extract(spark: SparkSession, source_dir: str, rsd:
 
 
 def _last_details(sources: Sources) -> DataFrame:
-    last = source_dates(sources)[-1]
+    last = extract_dates(sources.order_details)[-1]
     return sources.order_details.filter(F.col("extract_date") == F.lit(last))
 
 

@@ -24,6 +24,7 @@ from starsync.plans.star import (
     FACT_MERGE,
     day_key,
 )
+from starsync.session import materialize
 from starsync.sources.extracts import Sources, read_sources
 from starsync.sources.validate import CUSTOMER_ID_WIDTH, rule_for, valid_rows
 
@@ -49,19 +50,19 @@ def _staged_facts(sources: Sources, day: dt.date, loader: WarehouseLoader, load_
 # -- the finished fact table -----------------------------------------------------------------
 def sync_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after mirroring every extract's order lines in date order."""
-    return run_loads(spark, source_dir, "facts").table("fact_orders")
+    return run_loads(spark, source_dir, "facts", reuse=False).table("fact_orders")
 
 
 def sync_fact_orders_keep_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts merged from partial feeds: inserts and updates, never deletes."""
     opts = LoadOptions(fact_merge=MergeSpec(FACT_KEYS, FACT_MEASURES, delete_missing=False))
-    return run_loads(spark, source_dir, "facts-keep", opts).table("fact_orders")
+    return run_loads(spark, source_dir, "facts-keep", opts, reuse=False).table("fact_orders")
 
 
 def sync_fact_orders_null_blind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts merged with a comparison that ignores changes to or from null."""
     opts = LoadOptions(fact_merge=MergeSpec(FACT_KEYS, FACT_MEASURES, null_safe=False))
-    return run_loads(spark, source_dir, "facts-nullblind", opts).table("fact_orders")
+    return run_loads(spark, source_dir, "facts-nullblind", opts, reuse=False).table("fact_orders")
 
 
 def fact_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,8 +213,10 @@ def dropped_lines(
         F.lit(True).alias("__has_order"),
     )
     ck = latest_keys(dim_customers, ["customer_id"], "customer_key").withColumnRenamed("customer_id", "__cid")
-    h = h.join(ck, "__cid", "left")
-    pk = latest_keys(dim_products, ["product_id"], "product_key")
+    # Orders without a customer need no lookup, and would all meet in one task of the join.
+    known = h.filter(F.col("__cid").isNotNull()).join(materialize(ck, "customer-keys"), "__cid", "left")
+    h = known.unionByName(h.filter(F.col("__cid").isNull()), allowMissingColumns=True)
+    pk = materialize(latest_keys(dim_products, ["product_id"], "product_key"), "product-keys")
     lines = details.select("extract_date", "order_id", "product_id").join(
         h, ["extract_date", "order_id"], "left"
     ).join(pk, "product_id", "left")
@@ -276,3 +279,53 @@ def sales_by_month_and_category(spark: SparkSession, source_dir: str) -> DataFra
         .join(months, "month_key")
         .select("month_key", "month_name", "product_category_name", "lines", "quantity", "revenue")
     )
+
+
+def fact_history_as_of(spark: SparkSession, source_dir: str, load_date: int = 20000104) -> DataFrame:
+    """The fact rows as they were stored after the latest load on or before ``load_date``."""
+    return run_loads(spark, source_dir, "facts").table("fact_orders", load_date)
+
+
+def calendar_with_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored calendar, with the number of stored fact rows of each day; raises if a fact lacks its day."""
+    loader = run_loads(spark, source_dir, "facts")
+    days = loader.table("dim_dates")
+    per_day = materialize(loader.table("fact_orders").groupBy("order_date_key").agg(F.count(F.lit(1)).alias("fact_rows")), "facts-per-day")
+    if not fk_violations(per_day, days, "order_date_key", "date_key").isEmpty():
+        raise RuntimeError("stored facts have order dates outside the calendar")
+    counted = days.join(per_day, days["date_key"] == per_day["order_date_key"], "left").drop("order_date_key")
+    return counted.withColumn("fact_rows", F.coalesce("fact_rows", F.lit(0)).cast("bigint"))
+
+
+def customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and first and last order day of each customer, over all versions of the customer.
+
+    Facts are summed by order first, so a customer with very many lines is small in the join.
+    """
+    loader = run_loads(spark, source_dir, "facts")
+    customers = loader.table("dim_customers")
+    value = F.coalesce(F.col("actual_order_unit_price") * F.col("actual_order_quantity"), F.lit(0))
+    orders = loader.table("fact_orders").groupBy("customer_key", "order_id").agg(
+        F.sum(value).alias("revenue"), F.min("order_date_key").alias("first_day"), F.max("order_date_key").alias("last_day")
+    )
+    sold = orders.join(customers.select("customer_key", "customer_id"), "customer_key").groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.min("first_day").alias("first_order_date_key"),
+        F.max("last_day").alias("last_order_date_key"),
+    )
+    shown = ["customer_name", "customer_city", "customer_country", "is_current"]
+    latest = customers.groupBy("customer_id").agg(F.max(F.struct("customer_key", *shown)).alias("v"))
+    return latest.join(sold, "customer_id", "left").select(
+        "customer_id",
+        *[F.col(f"v.{c}").alias(c) for c in shown],
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+        "first_order_date_key",
+        "last_order_date_key",
+    )
+
+
+def set_aside_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source rows that the loads of a full refresh set aside, as delivered, read from where they were written."""
+    return run_loads(spark, source_dir, "facts").set_aside()

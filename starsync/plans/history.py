@@ -6,6 +6,7 @@ needs into a fresh warehouse folder and reads the stored snapshots back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,66 +59,72 @@ def stage_customers_all(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- whole histories -----------------------------------------------------------------------
 def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product history (type 2) after loading every extract in date order."""
-    return run_loads(spark, source_dir, "products", PRODUCT_LOADS).table("dim_products")
+    return run_loads(spark, source_dir, "products", PRODUCT_LOADS, reuse=False).table("dim_products")
 
 
 def load_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer history (type 2) after loading every extract in date order."""
-    return run_loads(spark, source_dir, "customers", CUSTOMER_LOADS).table("dim_customers")
+    return run_loads(spark, source_dir, "customers", CUSTOMER_LOADS, reuse=False).table("dim_customers")
 
 
 def load_dim_products_restamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product history where closing a product also restamps its earlier versions' end date."""
     opts = LoadOptions(loads=("products",), restamp_history=True)
-    return run_loads(spark, source_dir, "products-restamp", opts).table("dim_products")
+    return run_loads(spark, source_dir, "products-restamp", opts, reuse=False).table("dim_products")
 
 
 def load_dim_customers_restamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer history where closing a customer also restamps its earlier versions' end date."""
     opts = LoadOptions(loads=("customers",), restamp_history=True)
-    return run_loads(spark, source_dir, "customers-restamp", opts).table("dim_customers")
+    return run_loads(spark, source_dir, "customers-restamp", opts, reuse=False).table("dim_customers")
 
 
 def load_dim_customers_nocase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer history comparing text without letter case and trailing blanks."""
     opts = LoadOptions(loads=("customers",), customers_nocase=True)
-    return run_loads(spark, source_dir, "customers-nocase", opts).table("dim_customers")
+    return run_loads(spark, source_dir, "customers-nocase", opts, reuse=False).table("dim_customers")
 
 
 # -- reads of a finished history -------------------------------------------------------------
+def _finished(spark: SparkSession, source_dir: str, what: str) -> DataFrame:
+    """A finished dimension, from a warehouse already loaded in this application if there is one."""
+    loads = PRODUCT_LOADS if what == "products" else CUSTOMER_LOADS
+    return run_loads(spark, source_dir, what, loads).table(f"dim_{what}")
+
+
 def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live version of every product."""
-    return current_rows(load_dim_products(spark, source_dir))
+    return current_rows(_finished(spark, source_dir, "products"))
 
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live version of every customer."""
-    return current_rows(load_dim_customers(spark, source_dir))
+    return current_rows(_finished(spark, source_dir, "customers"))
 
 
 def dim_products_as_of(spark: SparkSession, source_dir: str, day: int = 20000105) -> DataFrame:
     """Product versions valid on ``day`` (``yyyymmdd``)."""
-    return valid_on(load_dim_products(spark, source_dir), day)
+    return valid_on(_finished(spark, source_dir, "products"), day)
 
 
 def dim_customers_as_of(spark: SparkSession, source_dir: str, day: int = 20000104) -> DataFrame:
     """Customer versions valid on ``day`` (``yyyymmdd``)."""
-    return valid_on(load_dim_customers(spark, source_dir), day)
+    return valid_on(_finished(spark, source_dir, "customers"), day)
 
 
 def order_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product history by business key, versions of one product by surrogate key."""
-    return load_dim_products(spark, source_dir).orderBy("product_id", "product_key")
+    return _finished(spark, source_dir, "products").orderBy("product_id", "product_key")
 
 
 def dim_products_in_category(spark: SparkSession, source_dir: str, category: str = "Seafood") -> DataFrame:
     """Every product version whose category name equals ``category`` exactly."""
-    return load_dim_products(spark, source_dir).filter(F.col("product_category_name") == F.lit(category))
+    return _finished(spark, source_dir, "products").filter(F.col("product_category_name") == F.lit(category))
 
 
 def restamp_differences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions whose end date differs between the default closing rule and restamping."""
-    default = load_dim_products(spark, source_dir).select("product_key", "product_id", "end_date")
+    default = _finished(spark, source_dir, "products").select("product_key", "product_id", "end_date")
     restamped = load_dim_products_restamp(spark, source_dir).select(
         "product_key", F.col("end_date").alias("restamped_end_date")
     )
@@ -139,23 +146,19 @@ def _before(loader: WarehouseLoader, table: str, schema, seq: int) -> DataFrame:
 def _per_load(loader, table, schema, staged_all, fn) -> DataFrame:
     parts = []
     for seq, load_date in _loads_of(loader, table):
-        staged = staged_all.filter(F.col("__load_date") == load_date).drop("__load_date", "extract_date")
+        day = dt.datetime.strptime(str(load_date), "%Y%m%d").date()
+        staged = staged_all.filter(F.col("extract_date") == F.lit(day)).drop("extract_date")
         parts.append(fn(_before(loader, table, schema, seq), staged, load_date))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_load_date(staged: DataFrame) -> DataFrame:
-    d = F.col("extract_date")
-    return staged.withColumn("__load_date", (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int"))
-
-
 def _classified(loader, table, schema, staged_all, spec: Scd2Spec) -> DataFrame:
     def one(prev, staged, load_date):
         return classify_members(prev, staged, spec).filter(F.col("action") != UNCHANGED).select(
             F.lit(load_date).cast("int").alias("load_date"), *spec.business_keys, "action"
         )
 
-    return _per_load(loader, table, schema, _with_load_date(staged_all), one)
+    return _per_load(loader, table, schema, staged_all, one)
 
 
 def classify_product_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,7 +27,7 @@ from starsync.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE
 from starsync.operators.keys import fk_violations
 from starsync.operators.merge import MergeSpec, merge_snapshot, merged_rows
 from starsync.operators.scd2 import Scd2Spec, scd2_sync
-from starsync.plans.calendar import build_dim_dates, calendar_rows
+from starsync.plans.calendar import build_dim_dates
 from starsync.plans.staging import stage_customers, stage_fact_orders, stage_products
 from starsync.plans.star import (
     CALENDAR_END,
@@ -44,9 +45,9 @@ from starsync.plans.star import (
 )
 from starsync.schema import BIGINT, DOUBLE, INT, STRING, struct
 from starsync.session import apply_adaptive_settings
-from starsync.sources.extracts import Sources
+from starsync.sources.extracts import SOURCE_SCHEMAS, Sources
 from starsync.sources.store import WarehouseStore
-from starsync.sources.validate import Validation, rule_for
+from starsync.sources.validate import Validation, rule_for, set_aside_rows
 
 # Load names and status texts, as the load report states them.
 OBJECT_PRODUCTS = "pETLSyncDimProducts"
@@ -65,7 +66,6 @@ STORED_REPORT = struct(
 )
 
 ALL_LOADS = ("products", "customers", "dates", "facts")
-HISTORY_PARTS = 16  # closed-history folders a dimension may have before they are compacted
 SOURCES_OF = {
     "products": ("products", "categories"),
     "customers": ("customers",),
@@ -78,8 +78,8 @@ class LoadRefused(ValueError):
     """A load date earlier than the latest date already stored."""
 
 
-class ExtractMissing(RuntimeError):
-    """A source table has no rows for the extract being loaded."""
+class LoadFailed(RuntimeError):
+    """A load of one date failed: nothing of that date was committed, and it can be loaded again."""
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,8 @@ class WarehouseLoader:
         """Load the given extract dates (all present, by default) in ascending order.
 
         ``load_dates`` optionally gives the load date stamped for each extract (default: the
-        extract's own day). Returns this run's report rows.
+        extract's own day). Returns this run's report rows. Raises ``LoadFailed`` at the first date
+        that fails, before any later one; calling ``run`` again with the dates left goes on there.
         """
         needed = sorted({t for load in self.options.loads for t in SOURCES_OF[load]})
         present = present_extracts(sources, needed)
@@ -162,6 +163,13 @@ class WarehouseLoader:
             seq = max((c.seq for c in self.store.commits if c.load_date <= load_date), default=0)
         return self.store.read(name, _schema(name), seq)
 
+    def set_aside(self) -> DataFrame:
+        """The source rows that committed loads set aside, all columns as delivered."""
+        folders = sorted({c.folder for c in self.store.commits if c.table_name == "quarantine"})
+        columns = list(dict.fromkeys(f.name for s in SOURCE_SCHEMAS.values() for f in s.fields if f.name != "extract_date"))
+        rows = self.spark.read.option("mergeSchema", "true").parquet(*[f"{self.store.root}/quarantine/{f}" for f in folders])
+        return rows.select("table", "extract_date", "reason", *[c for c in columns if c in rows.columns])
+
     # -- one load date ------------------------------------------------------------------------
     def load(self, sources: Sources, day: dt.date, stamp: int, present: dict[str, set[dt.date]]) -> None:
         latest = self.store.latest_load_date()
@@ -171,6 +179,7 @@ class WarehouseLoader:
         ext = sources.extract(day)
         seq = self.store.next_seq()
         label = f"v{seq:06d}-{stamp}"
+        self._scratch = f"{self.store.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
         folders: dict[str, str] = {}
         outcomes: list[_Outcome] = []
         self._validations: list[Validation] = []
@@ -219,17 +228,16 @@ class WarehouseLoader:
             v.release()
         committed = all(o.ok for o in outcomes) and (q_out is None or q_out.ok)
         if q_out is not None and not q_out.ok:
-            outcomes.append(q_out)
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            # The commit row and the report rows are independent small writes.
-            report = pool.submit(self._write_report, stamp, seq, outcomes)
-            if committed:
-                self.store.commit(seq, stamp, folders)
-                self._max_keys.update(self._pending_max_keys)
-                self._totals.update(self._pending_totals)
-            report.result()
+            outcomes[-1] = _Outcome(outcomes[-1].obj, False, error=f"set-aside rows not written: {q_out.error}")
+        self._write_report(stamp, seq, outcomes)
+        if committed:
+            self.store.commit(seq, stamp, folders)
+            self._max_keys.update(self._pending_max_keys)
+            self._totals.update(self._pending_totals)
         self._pending_max_keys = {}
         self._pending_totals = {}
+        if not committed:
+            raise LoadFailed(f"load date {stamp}: " + "; ".join(f"{o.obj}: {o.error}" for o in outcomes if not o.ok))
 
     def _guard(self, obj: str, missing_tables: list[str], fn):
         if missing_tables:
@@ -241,8 +249,7 @@ class WarehouseLoader:
         except LoadRefused:
             raise
         except Exception as e:  # a failed load is reported, and its date is not committed
-            err = f"{type(e).__name__}: {e}"[:2000]
-            return _Outcome(obj, False, error=err, seconds=time.monotonic() - began), None
+            return _Outcome(obj, False, error=f"{type(e).__name__}: {e}", seconds=time.monotonic() - began), None
 
     def _validated(self, ext: Sources, table: str, label: str, folders: dict[str, str], nocase: bool = False) -> DataFrame:
         """Valid rows of one extract; the set-aside rows are written beside the tables.
@@ -254,20 +261,9 @@ class WarehouseLoader:
         return v.valid()
 
     def _write_quarantine(self, label: str, folders: dict[str, str]):
-        """All set-aside rows of the date in one table: source table, key, reason, and the
-        source row itself as JSON (every column kept)."""
-        parts = [
-            v.quarantined().select(
-                "table", "extract_date", "row_key", "reason",
-                F.to_json(F.struct(*v.rule.columns)).alias("source_row"),
-            )
-            for v in self._validations
-        ]
-        if parts:
-            rows = parts[0]
-            for p in parts[1:]:
-                rows = rows.unionByName(p)
-            folders["quarantine"] = self.store.write("quarantine", rows, label)
+        """All set-aside rows of the date in one table, as delivered: the columns of every source table."""
+        if self._validations:
+            folders["quarantine"] = self.store.write("quarantine", set_aside_rows(self._validations), label)
         return {}, None
 
     def _sync_dimension(self, table: str, schema: StructType, staged: DataFrame, spec: Scd2Spec, stamp: int, label: str, folders: dict):
@@ -275,8 +271,8 @@ class WarehouseLoader:
 
         The snapshot of a dimension is a list of folders: closed versions (one folder per load
         that closed any, never rewritten) and one folder of current versions. A load writes only
-        the versions it closes and the new current rows. Restamping rewrites the history; many
-        small history folders are compacted into one.
+        the versions it closes and the new current rows. Restamping rewrites the history, and so
+        does ``compact_history``, which a user calls when the folders have become many.
         """
         dim = self.store.read(table, schema)
         stored = self.store.folders_of(table)
@@ -286,10 +282,10 @@ class WarehouseLoader:
                 self._max_keys[table], self._totals[table] = int(r[0] or 0), int(r[1])
             else:
                 self._max_keys[table], self._totals[table] = 0, 0
-        scratch = f"{self.store.root}/_scratch/{label}-{table}-{self.store.run_id}"
+        scratch = f"{self._scratch}-{table}"
         res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history, self._max_keys[table], scratch)
         history = [f for f in stored if f.endswith("-closed")]
-        rewrite_history = self.options.restamp_history or len(history) >= HISTORY_PARTS
+        rewrite_history = self.options.restamp_history
         closed = res.closed.unionByName(res.history) if rewrite_history else res.closed
         closed_obs, current_obs = Observation(f"{table}_{label}_closed"), Observation(f"{table}_{label}_current")
         closed_folder = self.store.write(
@@ -331,23 +327,27 @@ class WarehouseLoader:
     def _load_dates(self, label: str, folders: dict[str, str]):
         """Rebuild the calendar, after checking that every stored fact's day is in it.
 
-        The calendar is a function of its range only. When the stored calendar has the same
-        range its folder is kept, and the check is skipped: the stored facts were staged against
-        that very calendar, so their days are in it.
+        If one is not, the load fails and the stored calendar stays.
         """
         o = self.options
-        rng = f"{o.calendar_start.isoformat()}_{o.calendar_end.isoformat()}"
-        stored = self.store.folder_of("dim_dates")
-        if stored is not None and stored.endswith(rng):
-            folders["dim_dates"] = stored
-        else:
-            cal = build_dim_dates(self.spark, o.calendar_start, o.calendar_end)
-            facts = self.store.read("fact_orders", FACT_ORDERS)
-            bad = fk_violations(facts, cal, "order_date_key", "date_key").limit(1).count()
-            if bad:
-                raise RuntimeError("stored facts have order dates outside the new calendar")
-            folders["dim_dates"] = self.store.write("dim_dates", cal, f"{label}-{rng}")
-        return {"inserted": calendar_rows(o.calendar_start, o.calendar_end), "updated": 0, "deleted": 0}, None
+        cal = build_dim_dates(self.spark, o.calendar_start, o.calendar_end)
+        stored_days = self.store.read("fact_orders", FACT_ORDERS).select("order_date_key").distinct()
+        if not fk_violations(stored_days, cal, "order_date_key", "date_key").isEmpty():
+            raise RuntimeError("stored facts have order dates outside the new calendar")
+        written = Observation(f"dim_dates_{label}")
+        folders["dim_dates"] = self.store.write("dim_dates", cal.observe(written, F.count(F.lit(1)).alias("days")), label)
+        return {"inserted": int(written.get["days"]), "updated": 0, "deleted": 0}, None
+
+    def compact_history(self, table: str) -> None:
+        """Rewrite the closed versions of a dimension into one folder."""
+        stored = self.store.folders_of(table)
+        closed = [f for f in stored if f.endswith("-closed")]
+        if len(closed) < 2:
+            return
+        seq, stamp = self.store.next_seq(), self.store.latest_load_date()
+        rows = self.spark.read.schema(_schema(table)).parquet(*[f"{self.store.root}/{table}/{f}" for f in closed])
+        folder = self.store.write(table, rows, f"v{seq:06d}-{stamp}-closed")
+        self.store.commit(seq, stamp, {table: [folder, *(f for f in stored if f not in closed)]})
 
     def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers, details, dim_customers, dim_products):
         o = self.options
@@ -378,7 +378,7 @@ class WarehouseLoader:
                 m[r["action"]] = int(r["count"])
             folders["fact_orders"] = folder
         else:
-            scratch = f"{self.store.root}/_scratch/{label}-staged-facts-{self.store.run_id}"
+            scratch = f"{self._scratch}-staged-facts"
             staged_rows.write.mode("errorifexists").parquet(scratch)
             staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
             classified = merge_snapshot(target, staged, o.fact_merge)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsync.plans.refresh import LoadOptions, WarehouseLoader
 from starsync.session import new_work_dir
@@ -35,10 +36,10 @@ def clear_builds() -> None:
 
 
 def source_files(spark: SparkSession, source_dir: str) -> tuple:
-    """Path, size and modification time of every source file (a listing; contents unread)."""
+    """Number, size, last change and a checksum of the list of source files (contents unread)."""
     paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in SOURCE_SCHEMAS]
-    rows = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
-    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in rows))
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return tuple(map(str, files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.bit_xor(F.xxhash64("*"))).first()))
 
 
 def run_loads(
@@ -71,14 +72,14 @@ def run_loads(
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every extract in date order into an empty warehouse; one report row per load."""
-    return run_loads(spark, source_dir, "refresh").report()
+    return run_loads(spark, source_dir, "refresh", reuse=False).report()
 
 
 def initial_load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first load of an empty warehouse, from the earliest extract only."""
     sources = read_sources(spark, source_dir)
     first = source_dates(sources)[:1]
-    return run_loads(spark, source_dir, "initial", dates=first, sources=sources).report()
+    return run_loads(spark, source_dir, "initial", dates=first, sources=sources, reuse=False).report()
 
 
 def resume_refresh(spark: SparkSession, source_dir: str, stop_after: int = 2) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Job-level settings the loads rely on: adaptive execution re-plans joins from runtime sizes
 # (broadcasting only sides measured small) and splits skewed join partitions, such as the lines
@@ -20,7 +20,6 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -50,3 +49,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for tables written by one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/starsync-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    Later jobs read the stored rows: the work before is done once, survives lost executors, and
+    numbers given to rows can't change when a task runs again. A join of stored tables can also
+    split a very frequent key, which Spark does not do behind an aggregation.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -47,6 +47,7 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
         self._commits: list[Commit] = [] if fresh else self._read_commits()
+        self._begun = 0
 
     # -- commit log -------------------------------------------------------------------------
     def _read_commits(self) -> list[Commit]:
@@ -64,7 +65,9 @@ class WarehouseStore:
         return max((c.load_date for c in self._commits), default=None)
 
     def next_seq(self) -> int:
-        return max((c.seq for c in self._commits), default=0) + 1
+        """A number above every committed one, new for each attempt of this run."""
+        self._begun = max(self._begun, *(c.seq for c in self._commits), 0) + 1
+        return self._begun
 
     def commit(self, seq: int, load_date: int, folders: dict[str, str | list[str]]) -> None:
         """Make the written folders of one load visible, all together.
@@ -121,10 +124,27 @@ class WarehouseStore:
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/load_report")
 
     def read_report(self, schema: StructType, run_id: str | None = None) -> DataFrame:
+        """The report rows of one attempt per load date: the last committed one, or else the last that failed.
+
+        Rows are written before the commit. An attempt that was stopped between the two left only
+        successes but no commit, and is not reported.
+        """
         try:
             df = self.spark.read.parquet(f"{self.root}/load_report")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         if run_id is not None:
             df = df.filter(F.col("run_id") == run_id)
-        return df.select(*schema.fieldNames())
+        attempts = df.groupBy("load_date", "seq", "run_id").agg(F.count("error").alias("failures")).collect()
+        committed = {(c.seq, c.run_id) for c in self._commits}
+        chosen: dict[int, tuple[int, str]] = {}
+        for a in sorted(attempts, key=lambda a: ((a["seq"], a["run_id"]) in committed, a["seq"])):
+            if a["failures"] or (a["seq"], a["run_id"]) in committed:
+                chosen[a["load_date"]] = (a["seq"], a["run_id"])
+        keep = self.spark.createDataFrame(sorted(set(chosen.values())), "seq INT, run_id STRING")
+        return df.join(keep, ["seq", "run_id"], "left_semi").select(*schema.fieldNames())
+
+    def attempts(self) -> DataFrame:
+        """How often the load of each date was begun in this run."""
+        rows = self.spark.read.parquet(f"{self.root}/load_report").filter(F.col("run_id") == self.run_id)
+        return rows.groupBy("load_date").agg(F.count_distinct("seq").cast("int").alias("attempts"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,18 @@ def _key_cols(rule: TableRule, prefix: str = "__k_") -> list[Column]:
 def _key_groups_minmax(df: DataFrame, rule: TableRule) -> DataFrame:
     """One row per (extract_date, compared key) with the smallest and largest row as structs."""
     df = rule.conformed(df)
+    if rule.normalize is None and not rule.text_columns():
+        # Numbers are compared column by column: Spark then aggregates in a hash table, without sorting.
+        sides = [F.min(c).alias(f"__min_{c}") for c in rule.others] + [F.max(c).alias(f"__max_{c}") for c in rule.others]
+        known = [F.count(c).alias(f"__n_{c}") for c in rule.others]
+        groups = df.groupBy("extract_date", *[F.col(k).alias(f"__k_{k}") for k in rule.keys]).agg(F.count(F.lit(1)).alias("__n"), *sides, *known)
+        some_null = reduce(Column.__or__, [(F.col(f"__n_{c}") > 0) & (F.col(f"__n_{c}") < F.col("__n")) for c in rule.others])
+        return groups.select(
+            "extract_date",
+            *[f"__k_{k}" for k in rule.keys],
+            F.struct(*[F.col(f"__min_{c}").alias(c) for c in rule.others], F.lit(False).alias("__some_null")).alias("__lo"),
+            F.struct(*[F.col(f"__max_{c}").alias(c) for c in rule.others], some_null.alias("__some_null")).alias("__hi"),
+        )
     if rule.normalize is None:
         payload = F.struct(*[F.col(c) for c in rule.others])
         return df.groupBy("extract_date", *[F.col(k).alias(f"__k_{k}") for k in rule.keys]).agg(
@@ -184,6 +197,12 @@ def valid_rows(df: DataFrame, rule: TableRule) -> DataFrame:
     return Validation(df, rule).valid()
 
 
+def set_aside_rows(validations: list[Validation]) -> DataFrame:
+    """The set-aside rows of several tables as one, with the columns of all of them (null where a table lacks one)."""
+    parts = [v.quarantined() for v in validations]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _all_not_null(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:

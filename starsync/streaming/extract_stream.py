@@ -13,16 +13,19 @@ exactly once across restarts (committed dates are skipped).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starsync.plans.refresh import SOURCES_OF, LoadOptions, WarehouseLoader
+from starsync.plans.refresh import SOURCES_OF, LoadFailed, LoadOptions, WarehouseLoader
 from starsync.plans.star import day_key
 from starsync.session import new_work_dir
 from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, check_schema
 
+log = logging.getLogger(__name__)
+
 
 class ExtractStream:
     """Streams the source tables of ``source_dir`` into the warehouse under ``root``."""
@@ -38,12 +41,14 @@ class ExtractStream:
 
     # -- landing ----------------------------------------------------------------------------------
     def _source(self, table: str) -> DataFrame:
-        # One file per table (<table>.parquet) or many landed files (<table>-*.parquet).
-        return (
-            self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
-            .parquet(self.source_dir)
-        )
+        # One file or folder per table (<table>.parquet) or many landed ones (<table>-*.parquet).
+        files = f"{self.source_dir}/{table}{{.parquet,-*.parquet}}"
+        try:
+            check_schema(self.spark.read.parquet(files), table)
+        except AnalysisException as e:  # nothing has landed yet
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+        return self.spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(files)
 
     def _writer(self, table: str):
         return (
@@ -72,7 +77,10 @@ class ExtractStream:
 
     # -- loading ------------------------------------------------------------------------------------
     def load_completed(self, stream_ended: bool) -> list[int]:
-        """Load every landed extract that is complete and not yet committed, in date order."""
+        """Load every landed extract that is complete and not yet committed, in date order.
+
+        Raises ``LoadFailed`` at the first one that fails; the next call begins with it.
+        """
         landed = self.landed()
         present: dict[str, set[dt.date]] = {}
         for t in self.tables:
@@ -98,13 +106,19 @@ class ExtractStream:
         return self.loader
 
     def run_continuously(self, poll_seconds: float = 60.0, polls: int | None = None) -> WarehouseLoader:
-        """Keep landing with a processing-time trigger and load extracts as they complete."""
+        """Keep landing with a processing-time trigger and load extracts as they complete.
+
+        An extract whose load fails is tried again at the next poll, before any later one.
+        """
         queries = [self._writer(t).trigger(processingTime=f"{poll_seconds} seconds").start() for t in self.tables]
         try:
             n = 0
             while polls is None or n < polls:
                 time.sleep(poll_seconds)
-                self.load_completed(stream_ended=False)
+                try:
+                    self.load_completed(stream_ended=False)
+                except LoadFailed as e:
+                    log.warning("%s; trying again in %s seconds", e, poll_seconds)
                 n += 1
         finally:
             for q in queries:
