@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsync.session import new_work_dir
+from starsync.session import materialize, new_work_dir
+
+__all__ = ["materialize", "new_work_dir", "read_documents", "tokenizer_path", "whole_text"]
 
-WORD_CHARS = r"[^\x20\x09-\x0D]+"
 SPACE_CHARS = r"[\x20\x09-\x0D]+"
 
 
@@ -22,22 +23,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """Words between ASCII white space, in order, as an array (empty for a blank text)."""
-    return F.filter(F.split(text, SPACE_CHARS), lambda w: w != "")
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back.
-
-    Later jobs then read the stored rows: the work before is done once, survives lost executors,
-    and numbers given to rows can't change when a task runs again.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -32,7 +32,7 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     pairs = F.greatest(F.lit(1), F.size("_words") - 1)
     terms = rows.select("_row", *keys, F.explode_outer(F.arrays_zip(F.slice("_words", F.lit(1), pairs).alias("a"), F.slice("_words", F.lit(2), pairs).alias("b"))).alias("_term"))
     length = F.length("_term.a") + F.coalesce(F.length("_term.b"), F.lit(0))
-    votes = terms.select("_row", *keys, F.xxhash64("_term").alias("_hash"), F.coalesce(F.least(length, F.lit(31)), F.lit(0)).cast("long").alias("_weight"))
+    votes = terms.select("_row", *keys, F.xxhash64("_term").alias("_hash"), F.when(F.col("_term.a").isNull(), 0).otherwise(F.least(length, F.lit(31))).cast("long").alias("_weight"))
     both = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(TWO_COUNTERS)) * F.col("_weight")).alias(f"_votes{i}") for i in range(BITS // 2)]
     summed = votes.groupBy("_row", *keys).agg(F.sum("_weight").alias("_all"), *both)
     bits = F.lit(0).cast("long")
