@@ -1,10 +1,11 @@
 """Property test: random snapshot sequences give the same history as a direct simulation."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starsync.operators.scd2 import current_rows
-from starsync.plans.refresh import LoadOptions, WarehouseLoader
+from starsync.plans.refresh import LoadFailed, LoadOptions, WarehouseLoader
 from tests.builders import day, sources
 from tests.test_laws import _simulate_history
 
@@ -18,7 +19,13 @@ def test_history_matches_simulation(spark, tmp_path_factory, snapshots):
     cats = [(c, n, None, day(i)) for i in range(len(snapshots)) for c, n in ((1, "Tools"), (2, "Garden"))]
     prods = [(k, v[0], v[1], None, 0, day(i)) for i, snap in enumerate(snapshots) for k, v in snap.items()]
     loader = WarehouseLoader(spark, str(tmp_path_factory.mktemp("wh")), LoadOptions(loads=("products",)), fresh=True)
-    loader.run(sources(spark, categories=cats, products=prods))
+    extracts = sources(spark, categories=cats, products=prods)
+    for i, snap in enumerate(snapshots):
+        if snap:
+            loader.run(extracts, [day(i)])
+        else:
+            with pytest.raises(LoadFailed):
+                loader.run(extracts, [day(i)])
     staged_by_day = []
     for i, snap in enumerate(snapshots):
         if not snap:
