@@ -9,10 +9,8 @@ learn single documents by heart, and the step goes the other way.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -75,17 +73,28 @@ class ToxicityModel:
         return of(F.coalesce(text, F.lit("")))
 
 
-def telling_marks(toxic: list[set[str]], plain: list[set[str]], most: int) -> list[str]:
-    """The marks whose share of documents differs most between the two sets, by at least CLEAR standard errors."""
-    a, b = (Counter(m for found in texts for m in found) for texts in (toxic, plain))
-    names = [m for m in {*a, *b} if a[m] + b[m] >= 5]
-    if not names:
-        return []
-    x, y = (np.array([c[m] for m in names], float) / max(1, n) for c, n in ((a, len(toxic)), (b, len(plain))))
-    pooled = (x * len(toxic) + y * len(plain)) / (len(toxic) + len(plain))
-    error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / max(1, len(toxic)) + 1 / max(1, len(plain))))
-    strength = np.abs(x - y) / error
-    return [names[i] for i in np.lexsort((names, -strength))[:most] if strength[i] >= CLEAR]
+def marks_of_texts(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """All marks in ``texts``, and the numbers of those that each text has."""
+    names: dict[str, int] = {}
+    of_word: dict[str, np.ndarray] = {}
+    found = []
+    for text in texts:
+        words = set(text.lower().split())
+        for word in words.difference(of_word):
+            of_word[word] = np.array([names.setdefault(m, len(names)) for m in sorted(marks(word))], np.int32)
+        found.append(np.unique(np.concatenate([np.zeros(0, np.int32), *map(of_word.__getitem__, words)])))
+    return list(names), found
+
+
+def telling_marks(found: list[np.ndarray], toxic: np.ndarray, size: int, most: int) -> np.ndarray:
+    """The marks whose share of documents differs most between toxic and other texts, by at least CLEAR standard errors."""
+    a, b = (np.bincount(np.concatenate([f for f, k in zip(found, toxic, strict=True) if k == side]), minlength=size) for side in (True, False))
+    x, y = a / toxic.sum(), b / (~toxic).sum()
+    pooled = (a + b) / len(toxic)
+    error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / toxic.sum() + 1 / (~toxic).sum()))
+    strength = np.where(a + b >= 5, np.abs(x - y) / error, 0)
+    best = np.argsort(-strength, kind="stable")[:most]
+    return best[strength[best] >= CLEAR]
 
 
 def fit_non_negative(x: np.ndarray, toxic: np.ndarray, prior: float, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -127,15 +136,11 @@ def fit_toxicity(
     marked = sample["toxic"].to_numpy(bool)
     if not marked.any() or marked.all():
         return ToxicityModel({}, -50.0)
-    of_word = lru_cache(maxsize=REMEMBERED_WORDS // 4)(marks)
-    found = [set().union(*map(of_word, set(t.lower().split()))) for t in sample["text"]]
-    names = telling_marks([f for f, k in zip(found, marked, strict=True) if k], [f for f, k in zip(found, marked, strict=True) if not k], most_marks)
-    column = {name: i for i, name in enumerate(names)}
-    x = np.zeros((len(found), len(names)), np.float32)
-    for row, own in enumerate(found):
-        x[row, [column[m] for m in own if m in column]] = 1
+    names, found = marks_of_texts(sample["text"].tolist())
+    best = telling_marks(found, marked, len(names), most_marks)
+    x = np.stack([np.isin(best, own, assume_unique=True) for own in found]).astype(np.float32)
     weights, bias = fit_non_negative(x, marked, prior)
-    return ToxicityModel({n: float(w) for n, w in zip(names, weights, strict=True) if abs(w) > 1e-3}, bias)
+    return ToxicityModel({names[i]: float(w) for i, w in zip(best, weights, strict=True) if abs(w) > 1e-3}, bias)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
