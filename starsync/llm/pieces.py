@@ -17,7 +17,7 @@ import numpy as np
 MARKUP = "<|"  # special tokens start so; texts that hold it are encoded whole
 AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
-TABLE_SIZE = 400_000  # pieces remembered by one Python worker, about 100 MB
+TABLE_SIZE = 800_000  # pieces remembered by one Python worker, about 200 MB
 BATCH_CHARS = 2_000_000
 
 
