@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -19,6 +20,7 @@ AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
 TABLE_SIZE = 800_000  # pieces remembered by one Python worker, about 200 MB
 BATCH_CHARS = 2_000_000
+JOINED = 30  # pieces that go to the library as one text, with a special token between them
 
 
 def cut(text: str) -> list[str]:
@@ -46,14 +48,17 @@ class PieceTable:
         """The number of each piece in the table, adding the new ones."""
         if len(self.index) > self.size:
             self.clear()
-        new = list(set(pieces).difference(self.index))
-        if new:
+        at = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(at < 0).tolist()
+        if missing:
+            new = list({pieces[i]: None for i in missing})
             values, lengths = self.encode(new)
             self.starts = np.append(self.starts, len(self.values) + np.cumsum(lengths) - lengths)
             self.lengths = np.append(self.lengths, lengths)
             self.values = np.append(self.values, values.astype(np.uint32))
             self.index.update(zip(new, range(len(self.index), len(self.lengths)), strict=True))
-        return np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+            at[missing] = [self.index[pieces[i]] for i in missing]
+        return at
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -99,10 +104,18 @@ def library_table(tokenizer_file: str) -> PieceTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    between, token = next(iter(tokenizer.get_added_tokens_decoder().items()))
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(MARKUP in piece for piece in pieces):
+            return encode_each(pieces)
+        ids, _ = encode_each([token.content.join(pieces[i : i + JOINED]) + token.content for i in range(0, len(pieces), JOINED)])
+        ends = np.flatnonzero(ids == between)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     return PieceTable(encode)

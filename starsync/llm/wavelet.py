@@ -27,11 +27,13 @@ class WaveletMatrix:
         depth = max(1, int(values.max()).bit_length()) if len(values) else 1
         blocks = -(-len(values) // BLOCK)
         planes = np.zeros((depth, blocks * BLOCK // 8), np.uint8)
+        if depth <= 16:
+            values = values.astype(np.uint16)
         for k in range(depth):
             bits = (values >> (depth - 1 - k)) & 1 != 0
             packed = np.packbits(bits, bitorder="little")
             planes[k, : len(packed)] = packed
-            values = np.concatenate([values[~bits], values[bits]])
+            values = np.concatenate([values.take(np.flatnonzero(~bits)), values.take(np.flatnonzero(bits))])
         counts = np.bitwise_count(planes.view(np.uint64)).reshape(depth, blocks, -1).sum(axis=2, dtype=np.uint32)
         return cls(len(values), planes, np.concatenate([np.zeros((depth, 1), np.uint32), counts.cumsum(axis=1, dtype=np.uint32)], axis=1))
 
@@ -54,8 +56,8 @@ class WaveletMatrix:
         for k in range(len(self.planes) - 1, -1, -1):
             bits = np.unpackbits(self.planes[k], count=self.length, bitorder="little").view(bool)
             joined = np.empty_like(out)
-            joined[~bits] = out[: self.zeros[k]]
-            joined[bits] = out[self.zeros[k] :] | np.uint32(1 << (len(self.planes) - 1 - k))
+            joined[np.flatnonzero(~bits)] = out[: self.zeros[k]]
+            joined[np.flatnonzero(bits)] = out[self.zeros[k] :] | np.uint32(1 << (len(self.planes) - 1 - k))
             out = joined
         return out
 
