@@ -18,7 +18,7 @@ import numpy as np
 MARKUP = "<|"  # special tokens start so; texts that hold it are encoded whole
 AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
-TABLE_SIZE = 800_000  # pieces remembered by one Python worker, about 200 MB
+TABLE_SIZE = 250_000  # pieces remembered by one Python worker, about 80 MB
 BATCH_CHARS = 2_000_000
 JOINED = 30  # pieces that go to the library as one text, with a special token between them
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsync.llm.samples import sample_ids, texts_of
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 CLEAR = 7  # standard errors; of a hundred thousand marks some reach 5 by chance
 
 
