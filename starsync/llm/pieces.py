@@ -104,7 +104,7 @@ def library_table(tokenizer_file: str) -> PieceTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    between, token = next(iter(tokenizer.get_added_tokens_decoder().items()))
+    between, token = next(iter(tokenizer.get_added_tokens_decoder().items()), (None, None))
 
     def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -112,7 +112,7 @@ def library_table(tokenizer_file: str) -> PieceTable:
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if any(MARKUP in piece for piece in pieces):
+        if token is None or any(MARKUP in piece for piece in pieces):
             return encode_each(pieces)
         ids, _ = encode_each([token.content.join(pieces[i : i + JOINED]) + token.content for i in range(0, len(pieces), JOINED)])
         ends = np.flatnonzero(ids == between)
