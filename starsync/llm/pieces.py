@@ -18,7 +18,7 @@ import numpy as np
 MARKUP = "<|"  # special tokens start so; texts that hold it are encoded whole
 AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
-TABLE_SIZE = 250_000  # pieces remembered by one Python worker, about 80 MB
+TABLE_SIZE = 600_000  # pieces remembered by one Python worker, about 150 MB
 BATCH_CHARS = 2_000_000
 JOINED = 30  # pieces that go to the library as one text, with a special token between them
 
@@ -32,22 +32,34 @@ def cut(text: str) -> list[str]:
 
 
 class PieceTable:
-    """Values (rows of numbers) of text pieces, computed once by ``encode`` for new pieces."""
+    """Values (rows of numbers) of text pieces, computed once by ``encode`` for new pieces.
+
+    A full table keeps the pieces asked for most often, half of its size at most, and forgets those
+    asked for once. Very long pieces count for as many as they have values.
+    """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], size: int = TABLE_SIZE):
         self.encode, self.size = encode, size
-        self.clear()
-
-    def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.values = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
+        self.asked = np.zeros(0, np.int64)
+
+    def forget_rare(self) -> None:
+        often = np.argsort(-self.asked, kind="stable")[: self.size // 2]
+        often = often[self.asked[often] > 1]
+        keep = np.sort(often[np.cumsum(self.lengths[often]) <= 4 * self.size])
+        pieces, lengths = list(self.index), self.lengths[keep]
+        ends = np.cumsum(lengths)
+        self.values = self.values[np.repeat(self.starts[keep] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        self.starts, self.lengths, self.asked = ends - lengths, lengths, self.asked[keep] // 2
+        self.index = {pieces[i]: n for n, i in enumerate(keep.tolist())}
 
     def look_up(self, pieces: list[str]) -> np.ndarray:
         """The number of each piece in the table, adding the new ones."""
-        if len(self.index) > self.size:
-            self.clear()
+        if len(self.index) > self.size or len(self.values) > 8 * self.size:
+            self.forget_rare()
         at = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(at < 0).tolist()
         if missing:
@@ -58,6 +70,9 @@ class PieceTable:
             self.values = np.append(self.values, values.astype(np.uint32))
             self.index.update(zip(new, range(len(self.index), len(self.lengths)), strict=True))
             at[missing] = [self.index[pieces[i]] for i in missing]
+        asked = np.bincount(at, minlength=len(self.lengths))
+        asked[: len(self.asked)] += self.asked
+        self.asked = asked
         return at
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

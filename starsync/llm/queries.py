@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsync.llm import exact_dedup, mixing, near_dedup, packing, quality, sharding, token_counts, token_files, toxicity
-from starsync.llm.common import new_work_dir, read_documents, tokenizer_path
+from starsync.llm import (
+    clustering,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    ranked_search,
+    sentence_pieces,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from starsync.llm.common import materialize, new_work_dir, read_documents, tokenizer_path
 
 
 def _fold(parts: int) -> Column:
@@ -67,3 +80,31 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are at most two bits apart."""
     return near_dedup.group_near_copies(read_documents(spark, source_dir))
+
+
+def piece_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded with a SentencePiece vocabulary and decoded again, as digests of both."""
+    coded = sentence_pieces.encode_pieces(read_documents(spark, source_dir), tokenizer_path("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how tight the clusters are and a digest of each centroid."""
+    assigned, centroids = clustering.cluster_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    assigned = materialize(assigned, "assigned")
+    tightness = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(centroids, "cluster")
+    inertia = F.lit(assigned.agg(F.sum("distance")).first()[0]).cast("long")
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return assigned.join(tightness.select("cluster", "cluster_inertia", digest), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256"
+    )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
