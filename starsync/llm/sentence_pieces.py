@@ -24,6 +24,7 @@ from starsync.llm.common import whole_text
 from starsync.llm.pieces import PieceTable, small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
+CHARS_AT_ONCE = 500_000
 NO_PAIR = np.iinfo(np.int64).max
 WORDS = regex.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -218,22 +219,6 @@ def word_table(model_file: str) -> WordTable:
     return WordTable(piece_merger(model_file).encode)
 
 
-def piece_ids(text: Column, model_file: str) -> Column:
-    """The ids of whole texts, as ``array<int>``; null gives null."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = word_table(model_file)
-        for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            found = [table.ids(texts[s]) for s in small_batches(texts)]
-            ids = np.concatenate([np.zeros(0, np.uint32), *(x for x, _ in found)]).astype(np.int32)
-            ends = np.cumsum(np.concatenate([[0], *(n for _, n in found)])).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=batch.is_null() if batch.null_count else None)
-
-    return encode(text)
-
-
 def text_of_pieces(ids: Column, model_file: str) -> Column:
     """The text that ids stand for; null gives null, and a null id counts as no id."""
 
@@ -255,5 +240,16 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     empty and has no ids. Other columns of ``docs`` are not read. Texts are encoded whole and without
     begin or end ids, and the ids equal those of the sentencepiece library.
     """
-    ids = docs.select("doc_id", piece_ids(whole_text(), model_file).alias("ids"))
-    return ids.select("doc_id", "ids", text_of_pieces(F.col("ids"), model_file).alias("decoded"))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, merger = word_table(model_file), piece_merger(model_file)
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for part in small_batches(texts, CHARS_AT_ONCE):
+                ids, lengths = table.ids(texts[part])
+                decoded = pa.array(merger.decode(ids, lengths), pa.string())
+                ends = pa.array(np.cumsum(np.concatenate([[0], lengths])).astype(np.int32))
+                held = pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], held, decoded], names=["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(code, "doc_id long, ids array<int>, decoded string")

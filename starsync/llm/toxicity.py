@@ -4,7 +4,9 @@ Known toxic documents are few, and documents without that mark may be toxic too.
 learns from the marked ones and from plain text of the corpus. With the share of toxic documents
 in the corpus (the class prior), the risk of taking plain text for clean is corrected for the toxic
 documents hidden in it; where the corrected risk would fall below zero, the model has begun to
-learn single documents by heart, and the step goes the other way.
+learn single documents by heart, and the step goes the other way. Documents known to be clean take no
+part in that; they show how often the model raises a false alarm, and its scores are lowered until it
+rarely does.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from starsync.llm.samples import sample_ids, texts_of
 
 REMEMBERED_WORDS = 200_000
-CLEAR = 7  # standard errors; of a hundred thousand marks some reach 5 by chance
+CLEAR = 4.5  # standard errors; few of a hundred thousand marks reach that by chance
 
 
 def marks(word: str) -> set[str]:
@@ -119,11 +121,20 @@ def fit_non_negative(x: np.ndarray, toxic: np.ndarray, prior: float, rounds: int
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, prior: float | None = None, most_toxic: int = 1500, most_plain: int = 4500, most_marks: int = 1500
+    docs: DataFrame,
+    labels: DataFrame,
+    prior: float | None = None,
+    most_toxic: int = 1500,
+    most_plain: int = 4500,
+    most_marks: int = 1500,
+    threshold: float = 0.3,
+    false_alarms: float = 0.02,
+    most_clean: int = 3000,
 ) -> ToxicityModel:
     """Fit on at most ``most_toxic`` documents that ``labels`` (doc_id, toxic) marks 1 and ``most_plain`` others of ``docs``.
 
-    ``prior`` is the share of toxic documents; by default that among the labels. Labels that are
+    ``prior`` is the share of toxic documents; by default that among the labels. Of ``most_clean``
+    documents marked 0 at most the share ``false_alarms`` scores ``threshold`` or more. Labels that are
     null or of unknown documents are ignored. Without a toxic document the model scores all 0.
     """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -140,9 +151,23 @@ def fit_toxicity(
     best = telling_marks(found, marked, len(names), most_marks)
     x = np.stack([np.isin(best, own, assume_unique=True) for own in found]).astype(np.float32)
     weights, bias = fit_non_negative(x, marked, prior)
-    return ToxicityModel({names[i]: float(w) for i, w in zip(best, weights, strict=True) if abs(w) > 1e-3}, bias)
+    model = ToxicityModel({names[i]: float(w) for i, w in zip(best, weights, strict=True) if abs(w) > 1e-3}, bias)
+    clean = sample_ids(known.filter("toxic = 0").select("doc_id"), most_clean)
+    scores = docs.join(F.broadcast(clean), "doc_id").select(model.score(F.col("text")).alias("score")).toPandas()["score"]
+    model.bias -= alarm_excess(scores.to_numpy(), threshold, false_alarms)
+    return model
+
+
+def alarm_excess(clean_scores: np.ndarray, threshold: float, false_alarms: float) -> float:
+    """By how much logits must fall until at most ``false_alarms`` of clean documents reach the threshold."""
+    if not len(clean_scores):
+        return 0.0
+    spare = int(false_alarms * len(clean_scores))  # so many may reach it
+    highest = np.clip(np.sort(clean_scores)[-1 - spare], 1e-15, 1 - 1e-15)
+    excess = np.log(highest / (1 - highest)) - np.log(threshold / (1 - threshold))
+    return float(excess) + 1e-6 if excess >= 0 else 0.0
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``; all columns kept."""
-    return docs.filter(fit_toxicity(docs, labels).score(F.col("text")) < threshold)
+    return docs.filter(fit_toxicity(docs, labels, threshold=threshold).score(F.col("text")) < threshold)

@@ -120,6 +120,24 @@ def test_exact_copies(spark, docs, empty):
     assert exact_dedup.find_copies(empty).count() == exact_dedup.drop_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("share_bytes", [1 << 20, 300])
+def test_copies_are_compared_in_full_and_columns_of_any_name_stay(spark, monkeypatch, share_bytes):
+    """All texts get the same hash and begin alike; groups of copies are split into shares or not."""
+    monkeypatch.setattr(exact_dedup, "content_hash", lambda body: F.length(body) * 0)
+    start = "the same thirty-two characters here"
+    rows = [(i, f"{start} {i % 7}" if i % 3 else start, i, i, i, i, i, i) for i in range(60)] + [(59, f"{start} {59 % 7}", *[59] * 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hash int, head int, share int, row int, nth int, best int").repartition(3)
+    last = {text: max(r[0] for r in rows if r[1] == text) for text in {r[1] for r in rows}}
+    kept = exact_dedup.drop_copies(docs, share_bytes=share_bytes)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"], r["row"], r["best"]) for r in kept.collect()) == sorted((t, i, i, i) for t, i in last.items())
+    got = exact_dedup.find_copies(docs, share_bytes=share_bytes).collect()
+    texts = {r[0]: r[1] for r in rows}
+    sizes = {t: sum(r[1] == t for r in rows) for t in last}
+    assert len(got) == len(rows) and sum(r["kept"] for r in got) == len(last)
+    assert all((r["keep_id"], r["group_size"]) == (last[texts[r["doc_id"]]], sizes[texts[r["doc_id"]]]) for r in got)
+
+
 def test_near_copies_match_brute_force(docs, empty):
     got, prints = _by_id(near_dedup.group_near_copies(docs)), []
     for t in _texts():
@@ -136,20 +154,28 @@ def test_near_copies_match_brute_force(docs, empty):
     assert near_dedup.group_near_copies(empty).count() == 0
 
 
-@pytest.mark.parametrize("large_block", [10**6, 8])
-def test_links_connect_all_fingerprints_in_the_radius(spark, large_block):
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    a, b = " ".join(WORDS), "nothing at all in common with that"
+    docs = spark.createDataFrame([(1, a, "gone"), (5, a, "x"), (5, b, "x")], "doc_id long, text string, gone string")
+    kept = near_dedup.drop_near_copies(docs)
+    assert kept.columns == docs.columns and sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, a), (5, b)]
+
+
+@pytest.mark.parametrize(("radius", "large_block", "at_once"), [(2, 10**6, 50), (2, 20, 10**6), (3, 10**6, 10**6), (3, 100, 50), (0, 1, 1)])
+def test_links_connect_all_fingerprints_in_the_radius(spark, monkeypatch, radius, large_block, at_once):
+    monkeypatch.setattr(near_dedup, "CODES_AT_ONCE", at_once)
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
     flips = [np.bitwise_xor.reduce(np.uint64(1) << rng.integers(0, 64, (60, k)).astype(np.uint64), axis=1) for k in (1, 2, 3)]
     codes = np.unique(np.concatenate([c ^ f for c in centres for f in flips]))
-    near = np.bitwise_count(codes[:, None] ^ codes[None]) <= 2
+    near = np.bitwise_count(codes[:, None] ^ codes[None]) <= radius
     group = np.arange(len(codes))
     while not np.array_equal(lower := np.where(near, group[None], len(codes)).min(axis=1), group):
         group = lower
-    a, _ = linked_groups(codes, np.zeros(len(codes), np.int64), 2)
+    a, _ = linked_groups(codes, np.zeros(len(codes), np.int64), radius)
     assert len(codes) - len(a) == len(set(group))
     classes = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "fingerprint long")
-    labels = {r["node"]: r["label"] for r in components(near_dedup.link_fingerprints(classes, 2, large_block)).collect()}
+    labels = {r["node"]: r["label"] for r in components(near_dedup.link_fingerprints(classes, radius, large_block)).collect()}
     pairs = {(int(g), labels.get(int(c), int(c))) for g, c in zip(group, codes.view(np.int64), strict=True)}
     assert len(pairs) == len({g for g, _ in pairs}) == len({x for _, x in pairs})
 
