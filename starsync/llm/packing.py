@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsync.llm.common import materialize, whole_text
-from starsync.llm.pieces import library_table, small_batches
+from starsync.llm.pieces import TABLE_SIZE, library_table, small_batches
 
 TOLERANCE = 1e-3  # the program ends within this share of its optimum
 
@@ -124,11 +124,11 @@ def place_runs(histogram: dict[int, int], capacity: int) -> list[Run]:
     return sorted(runs, key=lambda r: (r.size, r.first))
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, unit: int) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, unit: int, remembered: int) -> DataFrame:
     """Pieces of all documents, each with its place among those of its class and task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, seen = library_table(tokenizer_file), TaskContext.get().partitionId(), np.zeros(capacity // unit + 2, np.int64)
+        table, part, seen = library_table(tokenizer_file, remembered), TaskContext.get().partitionId(), np.zeros(capacity // unit + 2, np.int64)
         for batch in batches:
             names, texts = batch.column(0), batch.column(1).to_pylist()
             for s in small_batches(texts):
@@ -154,15 +154,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, PIECES)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 2048, unit: int = 16) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 2048, unit: int = 16, remembered: int = TABLE_SIZE
+) -> DataFrame:
     """Spans of documents and the sequence and offset each span gets.
 
     ``docs`` has ``doc_id`` and ``text``. A document is its token ids and ``end_id``; a missing or
     empty text is ``end_id`` alone. One row per span; every id lies in exactly one, and the spans
     of a sequence follow one another from offset 0. Repeated rows are packed each. Lengths are
-    planned in steps of ``unit`` tokens, which divides ``capacity``.
+    planned in steps of ``unit`` tokens, which divides ``capacity``. Each Python worker remembers the
+    ids of ``remembered`` pieces of text, about 300 bytes each.
     """
-    pieces = materialize(cut_documents(docs, tokenizer_file, end_id, capacity, unit), "pieces")
+    pieces = materialize(cut_documents(docs, tokenizer_file, end_id, capacity, unit, remembered), "pieces")
     counts = materialize(pieces.groupBy("part", "class").agg(F.count("*").alias("held")), "piece-counts")
     histogram = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("held").alias("n")).collect()}
     runs = place_runs(histogram, capacity // unit)

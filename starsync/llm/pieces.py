@@ -18,7 +18,7 @@ import numpy as np
 MARKUP = "<|"  # special tokens start so; texts that hold it are encoded whole
 AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
-TABLE_SIZE = 600_000  # pieces remembered by one Python worker, about 150 MB
+TABLE_SIZE = 500_000  # pieces remembered by one Python worker, about 150 MB
 BATCH_CHARS = 2_000_000
 JOINED = 30  # pieces that go to the library as one text, with a special token between them
 
@@ -114,7 +114,7 @@ def small_batches(texts: list[str], chars: int = BATCH_CHARS) -> Iterator[slice]
 
 
 @lru_cache(maxsize=2)
-def library_table(tokenizer_file: str) -> PieceTable:
+def library_table(tokenizer_file: str, size: int = TABLE_SIZE) -> PieceTable:
     """A table over the tokenizers library, kept by the Python worker from task to task."""
     from tokenizers import Tokenizer
 
@@ -133,4 +133,4 @@ def library_table(tokenizer_file: str) -> PieceTable:
         ends = np.flatnonzero(ids == between)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    return PieceTable(encode)
+    return PieceTable(encode, size)
