@@ -17,6 +17,8 @@ from starsync.llm.near_dedup import drop_near_copies
 from starsync.llm.packing import pack_documents
 from starsync.llm.toxicity import drop_toxic
 
+REMEMBERED_PIECES = 250_000  # the Python workers still hold the tables of earlier stages
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     return drop_toxic(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
@@ -35,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), remembered=REMEMBERED_PIECES)
 
 
 STAGES = [
