@@ -42,6 +42,7 @@ from starsync.plans.star import (
     LOAD_REPORT,
     PRODUCT_SPEC,
     day_key,
+    key_day,
 )
 from starsync.schema import BIGINT, DOUBLE, INT, STRING, struct
 from starsync.session import apply_adaptive_settings
@@ -132,14 +133,15 @@ class WarehouseLoader:
     def run(self, sources: Sources, dates: list[dt.date] | None = None, load_dates: list[int] | None = None) -> DataFrame:
         """Load the given extract dates (all present, by default) in ascending order.
 
-        ``load_dates`` optionally gives the load date stamped for each extract (default: the
-        extract's own day). Returns this run's report rows. Raises ``LoadFailed`` at the first date
+        Extracts whose load was withdrawn are left out unless ``dates`` names them. ``load_dates``
+        optionally gives the load date stamped for each extract (default: the extract's own day). Returns this run's report rows. Raises ``LoadFailed`` at the first date
         that fails, before any later one; calling ``run`` again with the dates left goes on there.
         """
         needed = sorted({t for load in self.options.loads for t in SOURCES_OF[load]})
         present = present_extracts(sources, needed)
         if dates is None:
-            dates = sorted(set().union(*present.values())) if present else []
+            withdrawn = self.store.withdrawn_load_dates()
+            dates = sorted(d for d in set().union(*present.values()) if day_key(d) not in withdrawn)
         stamps = load_dates or [day_key(d) for d in dates]
         if list(stamps) != sorted(stamps):
             raise LoadRefused("load dates must ascend")
@@ -150,6 +152,20 @@ class WarehouseLoader:
             self.load(sources, day, stamp, present)
         return self.report()
 
+    def withdraw(self, sources: Sources, load_date: int) -> DataFrame:
+        """Take the load of a faulty extract back out, and load every later extract again in date order.
+
+        All tables return to their state before that load, with the surrogate keys of that time, so
+        the result is that of a run that never saw the extract. Load dates are the days of their
+        extracts. Returns this run's report. Should a repeated load fail, the dates before it stay
+        loaded and ``run`` goes on with the others; the withdrawn extract is only loaded again when
+        ``run`` is given its date.
+        """
+        later = self.store.withdraw(load_date)
+        self._max_keys.clear()
+        self._totals.clear()
+        return self.run(sources, [key_day(d) for d in later])
+
     def report(self, run_only: bool = True) -> DataFrame:
         return self.store.read_report(LOAD_REPORT, self.store.run_id if run_only else None)
 

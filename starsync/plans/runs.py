@@ -105,3 +105,11 @@ def reload_same_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "reload")
     WarehouseLoader(spark, root, fresh=True).run(sources, dates)
     return WarehouseLoader(spark, root).run(sources, dates[-1:])
+
+
+def withdraw_load(spark: SparkSession, source_dir: str, load_date: int = 20000105) -> DataFrame:
+    """The fact table after a full refresh whose load of ``load_date`` proved faulty and was taken back out."""
+    sources = read_sources(spark, source_dir)
+    loader = run_loads(spark, source_dir, "withdrawn", sources=sources, reuse=False)
+    loader.withdraw(sources, load_date)
+    return loader.table("fact_orders")

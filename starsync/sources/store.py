@@ -5,6 +5,9 @@ So every load writes each table it changes to a new folder, and a load becomes v
 its row in the commit log is written. A failed load leaves no commit, so readers keep seeing the
 state before it; a restarted run reads the latest committed folders and continues from there.
 
+A load can be withdrawn: one more row in the log makes its commit and all later ones void, and every
+table is again what it was before. Nothing is rewritten or deleted.
+
 Layout under the warehouse root::
 
     <table>/<folder>/part-*.parquet     one folder per committed (or abandoned) write
@@ -28,6 +31,8 @@ COMMIT_SCHEMA = struct(
     ("seq", INT), ("load_date", INT), ("table_name", STRING), ("folder", STRING), ("run_id", STRING)
 )
 
+WITHDRAWN = "_withdrawn"  # in place of a table: the folder is then the number of the first void commit
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -46,7 +51,8 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
-        self._commits: list[Commit] = [] if fresh else self._read_commits()
+        self._log: list[Commit] = [] if fresh else self._read_commits()
+        self._commits = _valid_commits(self._log)
         self._begun = 0
 
     # -- commit log -------------------------------------------------------------------------
@@ -64,9 +70,21 @@ class WarehouseStore:
     def latest_load_date(self) -> int | None:
         return max((c.load_date for c in self._commits), default=None)
 
+    def withdrawn_load_dates(self) -> set[int]:
+        """Load dates that were withdrawn as faulty and not loaded again since."""
+        return {c.load_date for c in self._log if c.table_name == WITHDRAWN} - {c.load_date for c in self._commits}
+
+    def withdraw(self, load_date: int) -> list[int]:
+        """Make the loads of ``load_date`` and all later ones void; returns the later load dates."""
+        void = [c for c in self._commits if c.load_date >= load_date]
+        if load_date not in {c.load_date for c in void}:
+            raise ValueError(f"load date {load_date} is not stored")
+        self._append([Commit(self.next_seq(), load_date, WITHDRAWN, str(min(c.seq for c in void)), self.run_id)])
+        return sorted({c.load_date for c in void} - {load_date})
+
     def next_seq(self) -> int:
         """A number above every committed one, new for each attempt of this run."""
-        self._begun = max(self._begun, *(c.seq for c in self._commits), 0) + 1
+        self._begun = max(self._begun, *(c.seq for c in self._log), 0) + 1
         return self._begun
 
     def commit(self, seq: int, load_date: int, folders: dict[str, str | list[str]]) -> None:
@@ -79,12 +97,15 @@ class WarehouseStore:
             for t, fs in sorted(folders.items())
             for f in ([fs] if isinstance(fs, str) else fs)
         ]
-        if not new:
-            return
+        if new:
+            self._append(new)
+
+    def _append(self, new: list[Commit]) -> None:
         self.spark.createDataFrame([tuple(c.__dict__.values()) for c in new], COMMIT_SCHEMA).coalesce(
             1
         ).write.mode("append").parquet(f"{self.root}/_commits")
-        self._commits.extend(new)
+        self._log.extend(new)
+        self._commits = _valid_commits(self._log)
 
     # -- tables -----------------------------------------------------------------------------
     def write(self, table: str, df: DataFrame, label: str) -> str:
@@ -115,18 +136,13 @@ class WarehouseStore:
     def read_uncommitted(self, table: str, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}")
 
-    def seq_of_load(self, load_date: int) -> int | None:
-        """The last commit of a load date."""
-        seqs = [c.seq for c in self._commits if c.load_date == load_date]
-        return max(seqs) if seqs else None
-
     def append_report(self, rows: DataFrame) -> None:
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/load_report")
 
     def read_report(self, schema: StructType, run_id: str | None = None) -> DataFrame:
         """The report rows of one attempt per load date: the last committed one, or else the last that failed.
 
-        Rows are written before the commit. An attempt that was stopped between the two left only
+        Loads that were withdrawn are not reported. Rows are written before the commit. An attempt that was stopped between the two left only
         successes but no commit, and is not reported.
         """
         try:
@@ -148,3 +164,11 @@ class WarehouseStore:
         """How often the load of each date was begun in this run."""
         rows = self.spark.read.parquet(f"{self.root}/load_report").filter(F.col("run_id") == self.run_id)
         return rows.groupBy("load_date").agg(F.count_distinct("seq").cast("int").alias("attempts"))
+
+
+def _valid_commits(log: list[Commit]) -> list[Commit]:
+    """The commits that no later withdrawal has made void."""
+    valid: list[Commit] = []
+    for c in log:
+        valid = [v for v in valid if v.seq < int(c.folder)] if c.table_name == WITHDRAWN else [*valid, c]
+    return valid

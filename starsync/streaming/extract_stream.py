@@ -94,7 +94,8 @@ class ExtractStream:
             return stream_ended or all(present[t] and d < max(present[t]) for t in self.tables)
 
         seen = set().union(*present.values()) if present else set()
-        ready = sorted(d for d in seen if complete(d) and (committed is None or day_key(d) > committed))
+        withdrawn = self.loader.store.withdrawn_load_dates()
+        ready = sorted(d for d in seen if complete(d) and (committed is None or day_key(d) > committed) and day_key(d) not in withdrawn)
         for d in ready:
             self.loader.load(landed, d, day_key(d), present)
         return [day_key(d) for d in ready]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starsync.plans import extract_checks, facts, history
+from starsync.plans import extract_checks, facts, history, restatements
 from starsync.plans.sql import reference_sql
 from tests import oracle
 
@@ -38,6 +38,7 @@ QUERIES = {
     "calendar_fk_violations": facts.calendar_fk_violations,
     "dropped_order_lines": facts.dropped_order_lines,
     "sales_by_month_and_category": facts.sales_by_month_and_category,
+    "revenue_restatements": restatements.revenue_restatements,
     "join_order_lines": facts.join_order_lines,
     "order_date_keys": facts.order_date_keys,
     "lookup_product_keys": facts.lookup_product_keys,
@@ -89,6 +90,7 @@ def test_small_tables(spark, small, name):
         "sync_fact_orders",
         "merge_update",
         "dropped_order_lines",
+        "revenue_restatements",
         "late_arriving_orders",
         "order_key_changes",
         "orphan_order_lines",

@@ -10,6 +10,7 @@ from starsync.plans.refresh import (
     OBJECT_CUSTOMERS,
     OBJECT_FACTS,
     OBJECT_PRODUCTS,
+    LoadFailed,
     LoadOptions,
     LoadRefused,
     WarehouseLoader,
@@ -183,7 +184,9 @@ def test_missing_extract_fails_the_date_and_keeps_tables(spark, tmp_path):
     del ext[1]["customers"]
     ext[1]["products"].append((77, "New", 2, None, 0, day(1)))
     wl = _loader(spark, tmp_path)
-    rep = wl.run(sources(spark, **stacked(*ext)))
+    with pytest.raises(LoadFailed, match="missing extract: customers"):
+        wl.run(sources(spark, **stacked(*ext)))
+    rep = wl.report()
     failed = _rows(rep.filter(F.col("status").contains("failed")), "load_date", "object")
     assert failed == [(20180802, OBJECT_CUSTOMERS), (20180802, OBJECT_FACTS)]
     assert _rows(wl.table("dim_products", 20180802), "product_id") == [(75,), (76,)]
@@ -199,8 +202,9 @@ def test_calendar_narrower_than_facts_fails(spark, tmp_path):
     narrow = WarehouseLoader(
         spark, str(tmp_path / "wh"), LoadOptions(calendar_start=dt.date(1999, 1, 1), calendar_end=dt.date(1999, 12, 31))
     )
-    rep = narrow.run(src, [day(1)])
-    status = dict(_rows(rep, "object", "status"))
+    with pytest.raises(LoadFailed, match="outside the new calendar"):
+        narrow.run(src, [day(1)])
+    status = dict(_rows(narrow.report(), "object", "status"))
     assert status["pETLFillDimDates"] == "ETL to Fill DimDates table failed! Common Issues: Tables missing"
     assert status[OBJECT_FACTS].startswith("ETL to Sync tables failed!")
     assert narrow.store.latest_load_date() == 20180801
