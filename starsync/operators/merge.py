@@ -22,12 +22,16 @@ class MergeSpec:
     ``null_safe=False`` counts a pair as different only when both sides are non-null, like
     ``t.a <> s.a`` in SQL, so a change to or from null alone is no update.
     ``delete_missing=False`` keeps stored rows that the source no longer has (partial feeds).
+    ``stored_by`` names the key column that both sides are stored by, in the same number of buckets:
+    they then meet on that column alone, which needs no shuffle, and the other keys are compared
+    where it is equal.
     """
 
     keys: tuple[str, ...]
     measures: tuple[str, ...]
     null_safe: bool = True
     delete_missing: bool = True
+    stored_by: str | None = None
 
 
 def merge_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -51,6 +55,8 @@ def merge_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Dat
     cond = None
     for k in keys:
         c = F.col(f"t_{k}") == F.col(f"s_{k}")
+        if spec.stored_by not in (None, k):
+            c = F.coalesce(c, F.lit(False))  # a bare comparison would become a join key
         cond = c if cond is None else cond & c
     j = t.join(s, cond, "full_outer")
     changed = differs(

@@ -17,7 +17,8 @@ import datetime as dt
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ from starsync.plans.star import (
 from starsync.schema import BIGINT, DOUBLE, INT, STRING, struct
 from starsync.session import apply_adaptive_settings
 from starsync.sources.extracts import SOURCE_SCHEMAS, Sources
-from starsync.sources.store import WarehouseStore
+from starsync.sources.store import WarehouseStore, buckets_of
 from starsync.sources.validate import Validation, rule_for, set_aside_rows
 
 # Load names and status texts, as the load report states them.
@@ -66,6 +67,8 @@ STORED_REPORT = struct(
     ("outside_calendar", BIGINT), ("error", STRING), ("seconds", DOUBLE), ("seq", INT), ("run_id", STRING),
 )
 
+LINES_PER_BUCKET = 5_000_000
+
 ALL_LOADS = ("products", "customers", "dates", "facts")
 SOURCES_OF = {
     "products": ("products", "categories"),
@@ -187,7 +190,8 @@ class WarehouseLoader:
         return rows.select("table", "extract_date", "reason", *[c for c in columns if c in rows.columns])
 
     # -- one load date ------------------------------------------------------------------------
-    def load(self, sources: Sources, day: dt.date, stamp: int, present: dict[str, set[dt.date]]) -> None:
+    def load(self, sources: Sources, day: dt.date, stamp: int, present: dict[str, dict[dt.date, int]]) -> None:
+        """Load one extract; ``present`` is what ``present_extracts`` finds in ``sources``."""
         latest = self.store.latest_load_date()
         if latest is not None and stamp < latest:
             raise LoadRefused(f"load date {stamp} is earlier than stored load date {latest}")
@@ -201,7 +205,7 @@ class WarehouseLoader:
         self._validations: list[Validation] = []
 
         def missing(load: str) -> list[str]:
-            return [t for t in SOURCES_OF[load] if day not in present.get(t, set())]
+            return [t for t in SOURCES_OF[load] if day not in present.get(t, {})]
 
         # The two dimension loads and the calendar of one date are independent: they run as
         # concurrent Spark jobs. The fact load needs both dimensions and runs after them.
@@ -224,6 +228,7 @@ class WarehouseLoader:
         quarantine = None
         with ThreadPoolExecutor(max_workers=2) as pool:
             if "facts" in opts.loads and dims_ok and not missing("facts"):
+                lines = present["order_details"][day]
                 headers = self._validated(ext, "order_headers", label, folders)
                 details = self._validated(ext, "order_details", label, folders)
             # The set-aside rows of every table are written while the facts load.
@@ -236,7 +241,7 @@ class WarehouseLoader:
                     out, _ = self._guard(
                         OBJECT_FACTS,
                         missing("facts"),
-                        lambda: self._load_facts(stamp, label, folders, headers, details, new_customers, new_products),
+                        lambda: self._load_facts(stamp, label, folders, headers, details, new_customers, new_products, lines),
                     )
                     outcomes.append(out)
             q_out = quarantine.result()[0] if quarantine is not None else None
@@ -365,7 +370,12 @@ class WarehouseLoader:
         folder = self.store.write(table, rows, f"v{seq:06d}-{stamp}-closed")
         self.store.commit(seq, stamp, {table: [folder, *(f for f in stored if f not in closed)]})
 
-    def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers, details, dim_customers, dim_products):
+    def _buckets(self, lines: int, stored: int | None) -> int:
+        """Buckets for a snapshot of about ``lines`` facts: those stored already, unless the table has outgrown them."""
+        wanted = max(self.spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_BUCKET))
+        return stored if stored and stored <= 2 * wanted and wanted <= 2 * stored else wanted
+
+    def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers, details, dim_customers, dim_products, lines: int):
         o = self.options
         if dim_customers is None:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
@@ -376,22 +386,31 @@ class WarehouseLoader:
         # rule (null-safe, deletes on) the table after the merge is exactly the staged facts, so
         # that write is the new snapshot and the merge join only counts actions. Otherwise the
         # staged facts go to a scratch folder and the merged rows are written from the join.
+        # The mirrored snapshots are stored by order, so the next merge shuffles neither side.
+        mirror = o.fact_merge.null_safe and o.fact_merge.delete_missing
+        earlier = self.store.folder_of("fact_orders")
+        stored_buckets = buckets_of(earlier, "order_id")
+        buckets = self._buckets(lines, stored_buckets) if mirror else None
         flagged = stage_fact_orders(
-            details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True
+            details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True, partitions=buckets
         ).drop("extract_date")
         staged_obs = Observation(f"staged_{label}")
         outside = F.coalesce(F.sum(F.when(~F.col("in_calendar"), 1).otherwise(0)), F.lit(0))
         staged_rows = flagged.observe(staged_obs, outside.alias("outside_calendar")).filter(
             F.col("in_calendar")
         ).drop("in_calendar")
-        mirror = o.fact_merge.null_safe and o.fact_merge.delete_missing
         target = self.store.read("fact_orders", FACT_ORDERS)
         if mirror:
-            folder = self.store.write("fact_orders", staged_rows, label)
-            staged = self.store.read_uncommitted("fact_orders", folder, FACT_ORDERS)
+            folder = self.store.write_buckets("fact_orders", staged_rows, label, "order_id", buckets)
             m = {x: 0 for x in (INSERT, UPDATE, DELETE, UNCHANGED)}
-            for r in merge_snapshot(target, staged, o.fact_merge).groupBy("action").count().collect():
-                m[r["action"]] = int(r["count"])
+            with ExitStack() as open_:
+                staged = open_.enter_context(self.store.buckets("fact_orders", folder, FACT_ORDERS))
+                spec = o.fact_merge
+                if stored_buckets == buckets:
+                    target = open_.enter_context(self.store.buckets("fact_orders", earlier, FACT_ORDERS))
+                    spec = replace(spec, stored_by="order_id")
+                for r in merge_snapshot(target, staged, spec).groupBy("action").count().collect():
+                    m[r["action"]] = int(r["count"])
             folders["fact_orders"] = folder
         else:
             scratch = f"{self._scratch}-staged-facts"
@@ -435,18 +454,17 @@ class WarehouseLoader:
         self.store.append_report(self.spark.createDataFrame(rows, STORED_REPORT))
 
 
-def present_extracts(sources: Sources, tables: list[str]) -> dict[str, set[dt.date]]:
-    """Which extract dates each table holds, from one small aggregation over all tables."""
+def present_extracts(sources: Sources, tables: list[str]) -> dict[str, dict[dt.date, int]]:
+    """Which extract dates each table holds, and how many rows of each, from one small aggregation."""
     if not tables:
         return {}
     parts = [sources.table(t).select(F.lit(t).alias("t"), "extract_date") for t in tables]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    out: dict[str, set[dt.date]] = {t: set() for t in tables}
-    for r in union.distinct().collect():
-        if r["extract_date"] is not None:
-            out[r["t"]].add(r["extract_date"])
+    out: dict[str, dict[dt.date, int]] = {t: {} for t in tables}
+    for r in union.filter("extract_date IS NOT NULL").groupBy("t", "extract_date").count().collect():
+        out[r["t"]][r["extract_date"]] = r["count"]
     return out
 
 

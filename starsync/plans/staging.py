@@ -131,6 +131,7 @@ def stage_fact_orders(
     end: dt.date = CALENDAR_END,
     versions: str = "latest",
     flag_outside: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One fact row per order line: four keys and two measures (nulls kept).
 
@@ -138,7 +139,8 @@ def stage_fact_orders(
     product key (adaptive skew handling for very popular products); one join on
     (extract_date, order_id) brings both together. ``versions="all"`` joins every version of a
     customer and product instead of the latest, one row per line and version pair.
-    ``flag_outside`` keeps lines of orders outside the calendar with ``in_calendar`` false.
+    ``flag_outside`` keeps lines of orders outside the calendar with ``in_calendar`` false. With
+    ``partitions``, for rows of one extract only, the result has that many partitions by order.
     """
     hk = header_keys(valid_headers, dim_customers, start, end, versions, flag_outside)
     lines = lookup_key(
@@ -148,7 +150,11 @@ def stage_fact_orders(
         "product_key",
         versions,
     )
-    return lines.join(hk, ["extract_date", "order_id"], "inner").select(
+    if partitions is None:
+        joined = lines.join(hk, ["extract_date", "order_id"], "inner")
+    else:
+        joined = lines.repartition(partitions, "order_id").join(hk.drop("extract_date").repartition(partitions, "order_id"), "order_id")
+    return joined.select(
         "extract_date",
         "order_id",
         "customer_key",

@@ -18,6 +18,8 @@ Layout under the warehouse root::
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -114,6 +116,35 @@ class WarehouseStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{folder}")
         return folder
 
+    def write_buckets(self, table: str, df: DataFrame, label: str, key: str, buckets: int) -> str:
+        """As ``write``, with the rows of each value of ``key`` in one of ``buckets`` files.
+
+        ``df`` should be partitioned by ``key`` into that many partitions, so that each task writes one file.
+        """
+        folder = f"{uuid.uuid4().hex[:8]}-{label}-{key}-{buckets}"
+        name = _catalog_name(table, folder)
+        df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", f"{self.root}/{table}/{folder}").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # the catalog entry only: files of a table with a path stay
+        return folder
+
+    @contextmanager
+    def buckets(self, table: str, folder: str, schema: StructType) -> Iterator[DataFrame]:
+        """A folder written by ``write_buckets``, read so that joins on its key need no shuffle.
+
+        Only tables in the catalog know their buckets, so the folder has an entry there meanwhile.
+        """
+        name, (key, buckets) = _catalog_name(table, folder), folder.rsplit("-", 2)[1:]
+        location = f"{self.root}/{table}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        try:
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def folders_of(self, table: str, as_of_seq: int | None = None) -> list[str]:
         """The folders of the committed snapshot of ``table`` (latest, or as of a commit)."""
         cands = [c for c in self._commits if c.table_name == table and (as_of_seq is None or c.seq <= as_of_seq)]
@@ -166,6 +197,16 @@ class WarehouseStore:
         return rows.groupBy("load_date").agg(F.count_distinct("seq").cast("int").alias("attempts"))
 
 
+def _catalog_name(table: str, folder: str) -> str:
+    return f"{table}_{folder}".replace("-", "_").lower()
+
+
+def buckets_of(folder: str | None, key: str) -> int | None:
+    """In how many buckets by ``key`` a folder is stored, if it is."""
+    *_, stored_by, buckets = ["", "", *(folder or "").split("-")]
+    return int(buckets) if stored_by == key else None
+
+
 def _valid_commits(log: list[Commit]) -> list[Commit]:
     """The commits that no later withdrawal has made void."""
     valid: list[Commit] = []

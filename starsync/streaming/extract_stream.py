@@ -19,7 +19,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starsync.plans.refresh import SOURCES_OF, LoadFailed, LoadOptions, WarehouseLoader
+from starsync.plans.refresh import SOURCES_OF, LoadFailed, LoadOptions, WarehouseLoader, present_extracts
 from starsync.plans.star import day_key
 from starsync.session import new_work_dir
 from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, check_schema
@@ -82,11 +82,7 @@ class ExtractStream:
         Raises ``LoadFailed`` at the first one that fails; the next call begins with it.
         """
         landed = self.landed()
-        present: dict[str, set[dt.date]] = {}
-        for t in self.tables:
-            present[t] = {
-                r[0] for r in landed.table(t).select("extract_date").distinct().collect() if r[0] is not None
-            }
+        present = present_extracts(landed, list(self.tables))
         committed = self.loader.store.latest_load_date()
 
         def complete(d: dt.date) -> bool:

@@ -1,15 +1,17 @@
 """Physical plans of the main jobs: no Python evaluation, no cartesian product, filters at the scan."""
 
 import datetime as dt
+from dataclasses import replace
 
 from starsync.operators.merge import merge_snapshot
 from starsync.plans.facts import _staged_facts
 from starsync.plans.history import staged_products
 from starsync.plans.refresh import LoadOptions
 from starsync.plans.runs import run_loads
-from starsync.plans.star import FACT_MERGE, PRODUCT_SPEC
+from starsync.plans.star import FACT_MERGE, FACT_ORDERS, PRODUCT_SPEC
 from starsync.operators.scd2 import classify_members
 from starsync.sources.extracts import read_sources
+from starsync.sources.store import buckets_of
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -35,3 +37,18 @@ def test_history_classification_plan(spark, small):
     assert not any(b in plan for b in BANNED), plan
     assert "FullOuter" in plan
     assert "PushedFilters: [IsNotNull(is_current), EqualTo(is_current,1)]" in plan
+
+
+def test_snapshots_stored_by_order_merge_without_a_shuffle(spark, small):
+    store = run_loads(spark, small, "facts").store
+    seqs = sorted({c.seq for c in store.commits if c.table_name == "fact_orders"})
+    before, after = (store.folder_of("fact_orders", seq) for seq in seqs[-2:])
+    assert buckets_of(before, "order_id") == buckets_of(after, "order_id") > 1
+    with store.buckets("fact_orders", before, FACT_ORDERS) as stored, store.buckets("fact_orders", after, FACT_ORDERS) as staged:
+        merged = merge_snapshot(stored, staged, replace(FACT_MERGE, stored_by="order_id"))
+        plan = _plan(merged)
+        assert "FullOuter" in plan and "Exchange" not in plan, plan
+        got = sorted(tuple(r) for r in merged.groupBy("action").count().collect())
+    plain = merge_snapshot(*(store.read_uncommitted("fact_orders", f, FACT_ORDERS) for f in (before, after)), FACT_MERGE)
+    assert got == sorted(tuple(r) for r in plain.groupBy("action").count().collect())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("fact_orders")]
