@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsync.functions.conform import fixed_string
 from starsync.operators.changes import DELETE, INSERT, UPDATE
-from starsync.operators.keys import fk_violations, latest_keys
+from starsync.operators.keys import fk_violations
 from starsync.operators.merge import MergeSpec, merge_snapshot
 from starsync.plans import staging
 from starsync.plans.calendar import build_dim_dates
@@ -204,49 +203,47 @@ def dropped_lines(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:
-    """Valid order lines that fact staging drops, each with the first reason that applies."""
+    """Valid order lines that fact staging drops, each with the first reason that applies.
+
+    The rows may come from any number of extracts. A member counts from the load date of its first version
+    on, so the finished dimensions answer for every earlier load.
+    """
     h = headers.select(
         "extract_date",
         "order_id",
-        fixed_string("customer_id", CUSTOMER_ID_WIDTH).alias("__cid"),
+        fixed_string("customer_id", CUSTOMER_ID_WIDTH).alias("customer_id"),
         "order_date",
-        F.lit(True).alias("__has_order"),
+        F.lit(True).alias("has_order"),
     )
-    ck = latest_keys(dim_customers, ["customer_id"], "customer_key").withColumnRenamed("customer_id", "__cid")
     # Orders without a customer need no lookup, and would all meet in one task of the join.
-    known = h.filter(F.col("__cid").isNotNull()).join(materialize(ck, "customer-keys"), "__cid", "left")
-    h = known.unionByName(h.filter(F.col("__cid").isNull()), allowMissingColumns=True)
-    pk = materialize(latest_keys(dim_products, ["product_id"], "product_key"), "product-keys")
-    lines = details.select("extract_date", "order_id", "product_id").join(
-        h, ["extract_date", "order_id"], "left"
-    ).join(pk, "product_id", "left")
+    known = h.filter(F.col("customer_id").isNotNull()).join(_known_since(dim_customers, "customer_id", "customer_since"), "customer_id", "left")
+    h = known.unionByName(h.filter(F.col("customer_id").isNull()), allowMissingColumns=True)
+    lines = details.select("extract_date", "order_id", "product_id").join(h, ["extract_date", "order_id"], "left")
+    lines = lines.join(_known_since(dim_products, "product_id", "product_since"), "product_id", "left")
+    loaded = F.date_format("extract_date", "yyyyMMdd").cast("int")
     reason = (
-        F.when(F.col("__has_order").isNull(), "no_order")
-        .when(F.col("customer_key").isNull(), "no_customer")
-        .when(F.col("product_key").isNull(), "no_product")
+        F.when(F.col("has_order").isNull(), "no_order")
+        .when(~F.coalesce(F.col("customer_since") <= loaded, F.lit(False)), "no_customer")
+        .when(~F.coalesce(F.col("product_since") <= loaded, F.lit(False)), "no_product")
         .when(F.col("order_date").isNull(), "no_date")
         .when(~staging.in_calendar("order_date", start, end), "outside_calendar")
     )
     return lines.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def _known_since(dim: DataFrame, member: str, since: str) -> DataFrame:
+    """The load date of each member's first version, stored so that a join can broadcast it or split hot members."""
+    return materialize(dim.groupBy(member).agg(F.min("start_date").alias(since)), since.replace("_", "-"))
+
+
 def dropped_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract: valid order lines dropped by fact staging, counted by first reason."""
     sources = read_sources(spark, source_dir)
     loader = run_loads(spark, source_dir, "dims", LoadOptions(loads=("products", "customers")), sources=sources)
-    parts = []
-    for day in source_dates(sources):
-        parts.append(
-            dropped_lines(
-                _valid(sources, "order_details", day),
-                _valid(sources, "order_headers", day),
-                loader.table("dim_customers", day_key(day)),
-                loader.table("dim_products", day_key(day)),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts).groupBy("extract_date", "reason").agg(
-        F.count(F.lit(1)).alias("lines")
+    dropped = dropped_lines(
+        _valid(sources, "order_details"), _valid(sources, "order_headers"), loader.table("dim_customers"), loader.table("dim_products")
     )
+    return dropped.groupBy("extract_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # -- reports over the finished star --------------------------------------------------------------
