@@ -34,11 +34,12 @@ class MergeSpec:
     stored_by: str | None = None
 
 
-def merge_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+def merge_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec, with_old: bool = False) -> DataFrame:
     """Label every key of either side and give the row as it stands after the merge.
 
     Columns: the keys, the measures after the merge, and ``action`` (insert, update, delete or
-    unchanged). Deleted rows keep their stored measures. Keys are unique on each side; a null key
+    unchanged). Deleted rows keep their stored measures. ``with_old`` adds the measures stored before
+    the merge as ``old_<measure>``, null for inserted rows. Keys are unique on each side; a null key
     never matches, as in SQL.
     """
     keys, measures = list(spec.keys), list(spec.measures)
@@ -74,6 +75,7 @@ def merge_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Dat
         *[F.when(only_s, F.col(f"s_{k}")).otherwise(F.col(f"t_{k}")).alias(k) for k in keys],
         *[F.when(take_source, F.col(f"s_{m}")).otherwise(F.col(f"t_{m}")).alias(m) for m in measures],
         action.alias("action"),
+        *[F.col(f"t_{m}").alias(f"old_{m}") for m in measures if with_old],
     )
 
 

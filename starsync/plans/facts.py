@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,3 +327,11 @@ def customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def set_aside_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source rows that the loads of a full refresh set aside, as delivered, read from where they were written."""
     return run_loads(spark, source_dir, "facts").set_aside()
+
+
+def sales_kept_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored sales totals after each load, as that load left them, without reading any facts."""
+    loader = run_loads(spark, source_dir, "sales", LoadOptions(keep_sales=True))
+    loaded = sorted({c.load_date for c in loader.store.commits if c.table_name == "sales_summary"})
+    parts = [loader.table("sales_summary", d).select(F.lit(d).alias("load_date"), "*") for d in loaded]
+    return reduce(DataFrame.unionByName, parts)

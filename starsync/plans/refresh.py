@@ -29,6 +29,7 @@ from starsync.operators.keys import fk_violations
 from starsync.operators.merge import MergeSpec, merge_snapshot, merged_rows
 from starsync.operators.scd2 import Scd2Spec, scd2_sync
 from starsync.plans.calendar import build_dim_dates
+from starsync.plans.sales import SALES_SUMMARY, sales_changes, updated_sales
 from starsync.plans.staging import stage_customers, stage_fact_orders, stage_products
 from starsync.plans.star import (
     CALENDAR_END,
@@ -94,6 +95,8 @@ class LoadOptions:
     current row. ``customers_nocase`` compares customer text ignoring case and trailing blanks.
     ``fact_merge`` sets the null rule and whether stored facts missing from a feed are deleted.
     ``loads`` picks which of the four loads run (the fact load needs both dimensions).
+    ``keep_sales`` keeps the table ``sales_summary`` current from what each fact merge changes; all
+    facts are read for it only when the load before did not keep it.
     """
 
     calendar_start: dt.date = CALENDAR_START
@@ -103,6 +106,7 @@ class LoadOptions:
     fact_merge: MergeSpec = FACT_MERGE
     loads: tuple[str, ...] = ALL_LOADS
     write_quarantine: bool = True
+    keep_sales: bool = False
 
 
 @dataclass
@@ -370,6 +374,20 @@ class WarehouseLoader:
         folder = self.store.write(table, rows, f"v{seq:06d}-{stamp}-closed")
         self.store.commit(seq, stamp, {table: [folder, *(f for f in stored if f not in closed)]})
 
+    def _keep_sales(self, merged: DataFrame, staged: DataFrame, dim_products: DataFrame, label: str, folders: dict[str, str]) -> DataFrame:
+        """Add what a merge changed to the stored sales summary; returns the changes, with the merged ``rows`` of each."""
+        changes = sales_changes(merged)
+        scratch = f"{self._scratch}-sales-changes"
+        changes.write.mode("errorifexists").parquet(scratch)
+        changes = self.spark.read.schema(changes.schema).parquet(scratch)
+        if self.store.last_seq("sales_summary") == self.store.last_seq("fact_orders"):
+            summary = updated_sales(self.store.read("sales_summary", SALES_SUMMARY), changes, dim_products)
+        else:
+            first = merge_snapshot(staged.limit(0), staged, self.options.fact_merge, with_old=True)
+            summary = updated_sales(self.spark.createDataFrame([], SALES_SUMMARY), sales_changes(first), dim_products)
+        folders["sales_summary"] = self.store.write("sales_summary", summary, label)
+        return changes
+
     def _buckets(self, lines: int, stored: int | None) -> int:
         """Buckets for a snapshot of about ``lines`` facts: those stored already, unless the table has outgrown them."""
         wanted = max(self.spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_BUCKET))
@@ -388,6 +406,8 @@ class WarehouseLoader:
         # staged facts go to a scratch folder and the merged rows are written from the join.
         # The mirrored snapshots are stored by order, so the next merge shuffles neither side.
         mirror = o.fact_merge.null_safe and o.fact_merge.delete_missing
+        if o.keep_sales and not mirror:
+            raise ValueError("the sales summary is kept for mirrored facts only")
         earlier = self.store.folder_of("fact_orders")
         stored_buckets = buckets_of(earlier, "order_id")
         buckets = self._buckets(lines, stored_buckets) if mirror else None
@@ -409,8 +429,11 @@ class WarehouseLoader:
                 if stored_buckets == buckets:
                     target = open_.enter_context(self.store.buckets("fact_orders", earlier, FACT_ORDERS))
                     spec = replace(spec, stored_by="order_id")
-                for r in merge_snapshot(target, staged, spec).groupBy("action").count().collect():
-                    m[r["action"]] = int(r["count"])
+                merged = merge_snapshot(target, staged, spec, with_old=o.keep_sales)
+                if o.keep_sales:
+                    merged = self._keep_sales(merged, staged, dim_products, label, folders)
+                for r in merged.groupBy("action").agg(F.sum("rows").alias("rows") if o.keep_sales else F.count("*").alias("rows")).collect():
+                    m[r["action"]] = int(r["rows"])
             folders["fact_orders"] = folder
         else:
             scratch = f"{self._scratch}-staged-facts"
@@ -474,6 +497,7 @@ def _schema(name: str) -> StructType:
         "dim_customers": DIM_CUSTOMERS,
         "dim_dates": DIM_DATES,
         "fact_orders": FACT_ORDERS,
+        "sales_summary": SALES_SUMMARY,
     }[name]
 
 

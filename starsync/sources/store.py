@@ -153,6 +153,10 @@ class WarehouseStore:
         seq = max(c.seq for c in cands)
         return sorted(c.folder for c in cands if c.seq == seq)
 
+    def last_seq(self, table: str) -> int | None:
+        """The last commit that wrote ``table``."""
+        return max((c.seq for c in self._commits if c.table_name == table), default=None)
+
     def folder_of(self, table: str, as_of_seq: int | None = None) -> str | None:
         folders = self.folders_of(table, as_of_seq)
         return folders[-1] if folders else None
