@@ -15,6 +15,7 @@ from starsync.llm import (
     ranked_search,
     sentence_pieces,
     sharding,
+    simhash,
     token_counts,
     token_files,
     toxicity,
@@ -108,3 +109,16 @@ def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.search_documents(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str, radius: int = 3) -> DataFrame:
+    """For every twentieth document the other fingerprints at most ``radius`` bits from its own.
+
+    A fingerprint stands for all documents that have it; ``match_id`` is the smallest of their ids.
+    """
+    prints = materialize(simhash.fingerprints(read_documents(spark, source_dir).select("doc_id", "text")), "fingerprints")
+    asked = prints.filter("doc_id % 20 = 0")
+    found = materialize(simhash.within_radius(asked, prints, radius), "matches")
+    owners = prints.groupBy(F.col("fingerprint").alias("match")).agg(F.min("doc_id").alias("match_id"))
+    pairs = found.join(owners, "match")
+    return asked.join(pairs, "fingerprint").select("doc_id", "match_id", simhash.as_text(F.col("match")).alias("match_fingerprint"), "distance")

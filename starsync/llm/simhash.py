@@ -24,7 +24,8 @@ def fingerprints(texts: DataFrame) -> DataFrame:
 
     The weight of a term is its length in characters, 31 at most: long terms say more about a text.
     Letter case doesn't count. A text of one word has that word as its term; a blank or missing
-    text has the fingerprint 0. Two votes are counted in one 64-bit sum, for texts of up to 2^27 words.
+    text has the fingerprint 0. Even votes set every other bit, so short texts with many of them don't
+    come near 0. Two votes are counted in one 64-bit sum, for texts of up to 2^27 words.
     """
     keys = [c for c in texts.columns if c != "text"]
     words = F.array_remove(F.split(F.lower("text"), SPACE_CHARS), "")
@@ -38,9 +39,10 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     bits = F.lit(0).cast("long")
     for i in range(BITS // 2):
         low, high = F.col(f"_votes{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"_votes{i}", 32)
-        bits = bits.bitwiseOR(F.when(2 * low > F.col("_all"), F.lit(1 << i)).otherwise(F.lit(0)))
-        bits = bits.bitwiseOR(F.when(2 * high > F.col("_all"), F.shiftleft(F.lit(1).cast("long"), i + 32)).otherwise(F.lit(0)))
-    return summed.select(*keys, bits.alias("fingerprint"))
+        even = F.lit(i % 2)
+        bits = bits.bitwiseOR(F.when(2 * low + even > F.col("_all"), F.lit(1 << i)).otherwise(F.lit(0)))
+        bits = bits.bitwiseOR(F.when(2 * high + even > F.col("_all"), F.shiftleft(F.lit(1).cast("long"), i + 32)).otherwise(F.lit(0)))
+    return summed.select(*keys, F.when(F.col("_all") > 0, bits).otherwise(0).alias("fingerprint"))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -49,8 +51,12 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of weight two texts have in common: the cosine that the differing bits stand for."""
-    return F.greatest(F.lit(0.0), F.cos(F.bit_count(a.bitwiseXOR(b)) * F.lit(math.pi / BITS)))
+    """The estimated share of weight two texts have in common: the cosine that the differing bits stand for.
+
+    A text without words has nothing in common with one that has some.
+    """
+    shared = F.greatest(F.lit(0.0), F.cos(F.bit_count(a.bitwiseXOR(b)) * F.lit(math.pi / BITS)))
+    return F.when((a == 0) != (b == 0), 0.0).otherwise(shared)
 
 
 def block_tables(fingerprint: Column, radius: int) -> Column:

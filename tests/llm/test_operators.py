@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -180,12 +181,26 @@ def test_links_connect_all_fingerprints_in_the_radius(spark, monkeypatch, radius
     assert len(pairs) == len({g for g, _ in pairs}) == len({x for _, x in pairs})
 
 
+def _plain_simhash(spark, text):
+    words = [w for w in re.split(r"[ \t-\r]+", text.lower()) if w]
+    terms = list(zip(words, words[1:], strict=False)) or [(w, None) for w in words]
+    if not terms:
+        return 0
+    hashes = [r[0] for r in spark.createDataFrame([(t,) for t in terms], "t struct<a:string,b:string>").select(F.xxhash64("t")).collect()]
+    weights = [min(31, len(a) + len(b or "")) for a, b in terms]
+    votes = [sum(w if h >> i & 1 else -w for h, w in zip(hashes, weights, strict=True)) for i in range(64)]
+    bits = sum(1 << i for i, v in enumerate(votes) if v > 0 or (v == 0 and i % 2))
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def test_fingerprints_and_their_search(spark, docs, empty):
     prints = simhash.fingerprints(docs.select("doc_id", "text"))
     got = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
     texts = _texts()
     assert len(got) == len(texts) and all(got[i * 3] == got[texts.index(t) * 3] for i, t in enumerate(texts))
-    assert got[texts.index("") * 3] == 0
+    assert got == {i * 3: _plain_simhash(spark, t or "") for i, t in enumerate(texts[:75])} | {i: f for i, f in got.items() if i >= 225}
+    pairs = spark.createDataFrame([(0, 0, 1.0), (0, got[0], 0.0), (got[0], got[0], 1.0)], "a long, b long, expected double")
+    assert pairs.filter(simhash.likeness(F.col("a"), F.col("b")) != F.col("expected")).isEmpty()
     codes = np.array([0, 1, 7, 15, -1, -2, 1 << 40, (1 << 40) + 3, -(1 << 63)], np.int64)
     table = spark.createDataFrame([(int(c),) for c in codes], "fingerprint long")
     found = {(r["fingerprint"], r["match"]) for r in simhash.within_radius(table, table, 3).collect()}
