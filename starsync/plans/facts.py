@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -335,3 +336,18 @@ def sales_kept_current(spark: SparkSession, source_dir: str) -> DataFrame:
     loaded = sorted({c.load_date for c in loader.store.commits if c.table_name == "sales_summary"})
     parts = [loader.table("sales_summary", d).select(F.lit(d).alias("load_date"), "*") for d in loaded]
     return reduce(DataFrame.unionByName, parts)
+
+
+def fact_ranges_compared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the fact table each later load had to merge: ranges of orders and facts, changed and left out."""
+    loader = run_loads(spark, source_dir, "facts")
+    loaded = sorted({c.load_date for c in loader.store.commits if c.table_name == "fact_ranges"})
+    parts = [loader.compared_fact_ranges(before, after).select(F.lit(after).alias("load_date"), "*") for before, after in pairwise(loaded)]
+    compared = reduce(DataFrame.unionByName, parts)
+    changed = F.col("changed")
+    return compared.groupBy("load_date").agg(
+        F.count("*").alias("ranges"),
+        F.count_if(changed).alias("ranges_changed"),
+        F.sum("rows").alias("facts"),
+        F.sum(F.when(changed, F.col("rows")).otherwise(0)).alias("facts_merged"),
+    )

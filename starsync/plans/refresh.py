@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from starsync.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE
 from starsync.operators.keys import fk_violations
 from starsync.operators.merge import MergeSpec, merge_snapshot, merged_rows
+from starsync.operators.ranges import RANGE_SUMS, compared_ranges, range_bits, range_sums, rows_in_changed_ranges, widened
 from starsync.operators.scd2 import Scd2Spec, scd2_sync
 from starsync.plans.calendar import build_dim_dates
 from starsync.plans.sales import SALES_SUMMARY, sales_changes, updated_sales
@@ -97,6 +98,8 @@ class LoadOptions:
     ``loads`` picks which of the four loads run (the fact load needs both dimensions).
     ``keep_sales`` keeps the table ``sales_summary`` current from what each fact merge changes; all
     facts are read for it only when the load before did not keep it.
+    ``skip_unchanged`` stores checksums of the mirrored facts by range of orders (``fact_ranges``), and
+    merges only the ranges in which they differ from those of the load before.
     """
 
     calendar_start: dt.date = CALENDAR_START
@@ -107,6 +110,7 @@ class LoadOptions:
     loads: tuple[str, ...] = ALL_LOADS
     write_quarantine: bool = True
     keep_sales: bool = False
+    skip_unchanged: bool = True
 
 
 @dataclass
@@ -388,6 +392,28 @@ class WarehouseLoader:
         folders["sales_summary"] = self.store.write("sales_summary", summary, label)
         return changes
 
+    def _compare_ranges(self, staged: DataFrame, first: int, last: int, label: str, folders: dict[str, str]) -> tuple[DataFrame | None, int]:
+        """Store the checksums of the staged facts and compare them with those of the stored facts, if these have any.
+
+        Returns the compared ranges and their width in bits, which never shrinks and is the end of the folder's name.
+        """
+        earlier = self.store.folder_of("fact_ranges")
+        if self.store.last_seq("fact_ranges") != self.store.last_seq("fact_orders"):
+            earlier = None
+        bits = max(range_bits(first, last), _bits_of(earlier))
+        folders["fact_ranges"] = self.store.write("fact_ranges", range_sums(staged, "order_id", bits), f"{label}-{bits}")
+        return (self._compared_folders(earlier, folders["fact_ranges"]) if earlier else None), bits
+
+    def _compared_folders(self, earlier: str, later: str) -> DataFrame:
+        before, after = (self.store.read_uncommitted("fact_ranges", f, RANGE_SUMS) for f in (earlier, later))
+        wider = _bits_of(later) - _bits_of(earlier)
+        return compared_ranges(widened(before, wider) if wider else before, after)
+
+    def compared_fact_ranges(self, before: int, after: int) -> DataFrame:
+        """The ranges of orders whose facts differ between two load dates, the earlier one first."""
+        seqs = [max(c.seq for c in self.store.commits if c.load_date <= d) for d in (before, after)]
+        return self._compared_folders(*(self.store.folder_of("fact_ranges", seq) for seq in seqs))
+
     def _buckets(self, lines: int, stored: int | None) -> int:
         """Buckets for a snapshot of about ``lines`` facts: those stored already, unless the table has outgrown them."""
         wanted = max(self.spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_BUCKET))
@@ -416,9 +442,9 @@ class WarehouseLoader:
         ).drop("extract_date")
         staged_obs = Observation(f"staged_{label}")
         outside = F.coalesce(F.sum(F.when(~F.col("in_calendar"), 1).otherwise(0)), F.lit(0))
-        staged_rows = flagged.observe(staged_obs, outside.alias("outside_calendar")).filter(
-            F.col("in_calendar")
-        ).drop("in_calendar")
+        staged_rows = flagged.observe(
+            staged_obs, outside.alias("outside_calendar"), F.min("order_id").alias("first"), F.max("order_id").alias("last")
+        ).filter(F.col("in_calendar")).drop("in_calendar")
         target = self.store.read("fact_orders", FACT_ORDERS)
         if mirror:
             folder = self.store.write_buckets("fact_orders", staged_rows, label, "order_id", buckets)
@@ -429,11 +455,21 @@ class WarehouseLoader:
                 if stored_buckets == buckets:
                     target = open_.enter_context(self.store.buckets("fact_orders", earlier, FACT_ORDERS))
                     spec = replace(spec, stored_by="order_id")
-                merged = merge_snapshot(target, staged, spec, with_old=o.keep_sales)
+                compared, to_merge = None, staged
+                if o.skip_unchanged:
+                    seen = staged_obs.get
+                    compared, bits = self._compare_ranges(staged, seen["first"] or 0, seen["last"] or 0, label, folders)
+                if compared is not None:
+                    target, to_merge = (rows_in_changed_ranges(t, "order_id", bits, compared) for t in (target, staged))
+                merged = merge_snapshot(target, to_merge, spec, with_old=o.keep_sales)
                 if o.keep_sales:
                     merged = self._keep_sales(merged, staged, dim_products, label, folders)
-                for r in merged.groupBy("action").agg(F.sum("rows").alias("rows") if o.keep_sales else F.count("*").alias("rows")).collect():
-                    m[r["action"]] = int(r["rows"])
+                actions = merged.groupBy("action").agg(F.sum("rows").alias("rows") if o.keep_sales else F.count("*").alias("rows"))
+                if compared is not None:
+                    skipped = compared.filter("NOT changed").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+                    actions = actions.unionByName(skipped.select(F.lit(UNCHANGED).alias("action"), "rows"))
+                for r in actions.collect():
+                    m[r["action"]] += int(r["rows"])
             folders["fact_orders"] = folder
         else:
             scratch = f"{self._scratch}-staged-facts"
@@ -491,6 +527,11 @@ def present_extracts(sources: Sources, tables: list[str]) -> dict[str, dict[dt.d
     return out
 
 
+def _bits_of(folder: str | None) -> int:
+    """How wide the ranges of a folder of checksums are."""
+    return int(folder.rsplit("-", 1)[1]) if folder else 0
+
+
 def _schema(name: str) -> StructType:
     return {
         "dim_products": DIM_PRODUCTS,
@@ -498,6 +539,7 @@ def _schema(name: str) -> StructType:
         "dim_dates": DIM_DATES,
         "fact_orders": FACT_ORDERS,
         "sales_summary": SALES_SUMMARY,
+        "fact_ranges": RANGE_SUMS,
     }[name]
 
 
