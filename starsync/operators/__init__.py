@@ -3,6 +3,7 @@
 from starsync.operators.changes import classify_changes, differs, rows_not_in
 from starsync.operators.dml import append_rows, delete_where, update_where
 from starsync.operators.keys import assign_keys, fk_violations, latest_keys, lookup_key
+from starsync.operators.late import insert_late_snapshot
 from starsync.operators.merge import MergeSpec, merge_snapshot, merged_rows
 from starsync.operators.scd2 import Scd2Result, Scd2Spec, current_rows, scd2_sync, valid_on
 
@@ -17,6 +18,7 @@ __all__ = [
     "delete_where",
     "differs",
     "fk_violations",
+    "insert_late_snapshot",
     "latest_keys",
     "lookup_key",
     "merge_snapshot",

@@ -7,12 +7,14 @@ needs into a fresh warehouse folder and reads the stored snapshots back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsync.operators.changes import UNCHANGED, rows_not_in
+from starsync.operators.late import insert_late_snapshot
 from starsync.operators.scd2 import Scd2Spec, classify_members, current_rows, scd2_sync, valid_on
 from starsync.plans.refresh import (
     OBJECT_CUSTOMERS,
@@ -29,6 +31,7 @@ from starsync.plans.star import (
     PRODUCT_SPEC,
     day_key,
 )
+from starsync.session import new_work_dir
 from starsync.sources.extracts import Sources, read_sources
 from starsync.sources.validate import rule_for, valid_rows
 
@@ -300,3 +303,24 @@ def dim_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_checks(loader.table("dim_products"), PRODUCT_SPEC, sp, "dim_products").unionByName(
         history_checks(loader.table("dim_customers"), CUSTOMER_SPEC, sc, "dim_customers")
     )
+
+
+# -- extracts that arrive late -------------------------------------------------------------
+def late_product_extract(spark: SparkSession, source_dir: str, late: dt.date = dt.date(2000, 1, 4)) -> DataFrame:
+    """The product history when the extract of ``late`` only arrives after all later ones were loaded."""
+    return _with_late_extract(spark, source_dir, late, "dim_products", PRODUCT_LOADS, PRODUCT_SPEC, staged_products)
+
+
+def late_customer_extract(spark: SparkSession, source_dir: str, late: dt.date = dt.date(2000, 1, 4)) -> DataFrame:
+    """The customer history when the extract of ``late`` only arrives after all later ones were loaded."""
+    return _with_late_extract(spark, source_dir, late, "dim_customers", CUSTOMER_LOADS, CUSTOMER_SPEC, staged_customers)
+
+
+def _with_late_extract(
+    spark: SparkSession, source_dir: str, late: dt.date, table: str, loads: LoadOptions, spec: Scd2Spec, stage: Callable[[Sources], DataFrame]
+) -> DataFrame:
+    sources = read_sources(spark, source_dir)
+    on_time = [d for d in source_dates(sources) if d != late]
+    dim = run_loads(spark, source_dir, f"late-{table}", loads, on_time, sources).table(table)
+    staged = stage(sources.extract(late)).drop("extract_date")
+    return insert_late_snapshot(dim, staged, spec, day_key(late), day_key(min(d for d in on_time if d > late)), new_work_dir(spark, "late-keys"))
