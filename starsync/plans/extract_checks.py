@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starsync.functions.conform import fixed_string
 from starsync.operators.dml import delete_where as delete_rows
 from starsync.operators.dml import update_where as update_rows
+from starsync.operators.key_sketches import key_churn, store_sketches, stored_sketches
 from starsync.plans.star import TEXT_BOUND
 from starsync.session import materialize, new_work_dir
 from starsync.sources.extracts import SOURCE_SCHEMAS, Sources, extract_dates, read_sources
@@ -229,6 +230,19 @@ def approx_distinct_keys_per_extract(spark: SparkSession, source_dir: str, rsd:
     return reduce(DataFrame.unionByName, parts)
 
 
+def approx_key_churn(spark: SparkSession, source_dir: str, sketch_path: str | None = None) -> DataFrame:
+    """Per table and extract: about how many business keys came, went and stayed since the extract before.
+
+    The keys of each extract are kept as a small sketch under ``sketch_path`` (a new folder by default). With a
+    folder of an earlier call, only extracts that arrived since are read.
+    """
+    sketch_path = sketch_path or new_work_dir(spark, "key-sketches")
+    sources = read_sources(spark, source_dir)
+    for t in TABLES:
+        store_sketches(t, sources.table(t), TABLE_KEYS[t], sketch_path)
+    return key_churn(stored_sketches(spark, sketch_path))
+
+
 def _last_details(sources: Sources) -> DataFrame:
     last = extract_dates(sources.order_details)[-1]
     return sources.order_details.filter(F.col("extract_date") == F.lit(last))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starsync.plans import extract_checks, facts, history, restatements
+from starsync.plans import category_moves, extract_checks, facts, history, restatements
 from starsync.plans.sql import reference_sql
 from tests import oracle
 
@@ -39,6 +39,7 @@ QUERIES = {
     "dropped_order_lines": facts.dropped_order_lines,
     "sales_by_month_and_category": facts.sales_by_month_and_category,
     "revenue_restatements": restatements.revenue_restatements,
+    "sales_by_category_when_entered": category_moves.sales_by_category_when_entered,
     "join_order_lines": facts.join_order_lines,
     "order_date_keys": facts.order_date_keys,
     "lookup_product_keys": facts.lookup_product_keys,
@@ -91,6 +92,7 @@ def test_small_tables(spark, small, name):
         "merge_update",
         "dropped_order_lines",
         "revenue_restatements",
+        "sales_by_category_when_entered",
         "late_arriving_orders",
         "order_key_changes",
         "orphan_order_lines",
