@@ -71,6 +71,7 @@ STORED_REPORT = struct(
 
 LINES_PER_BUCKET = 5_000_000
 
+OBJECT_OF = {"products": OBJECT_PRODUCTS, "customers": OBJECT_CUSTOMERS, "dates": OBJECT_DATES, "facts": OBJECT_FACTS}
 ALL_LOADS = ("products", "customers", "dates", "facts")
 SOURCES_OF = {
     "products": ("products", "categories"),
@@ -144,15 +145,15 @@ class WarehouseLoader:
     def run(self, sources: Sources, dates: list[dt.date] | None = None, load_dates: list[int] | None = None) -> DataFrame:
         """Load the given extract dates (all present, by default) in ascending order.
 
-        Extracts whose load was withdrawn are left out unless ``dates`` names them. ``load_dates``
+        Extracts that were withdrawn or skipped are left out unless ``dates`` names them. ``load_dates``
         optionally gives the load date stamped for each extract (default: the extract's own day). Returns this run's report rows. Raises ``LoadFailed`` at the first date
         that fails, before any later one; calling ``run`` again with the dates left goes on there.
         """
         needed = sorted({t for load in self.options.loads for t in SOURCES_OF[load]})
         present = present_extracts(sources, needed)
         if dates is None:
-            withdrawn = self.store.withdrawn_load_dates()
-            dates = sorted(d for d in set().union(*present.values()) if day_key(d) not in withdrawn)
+            left_out = self.store.dates_left_out()
+            dates = sorted(d for d in set().union(*present.values()) if day_key(d) not in left_out)
         stamps = load_dates or [day_key(d) for d in dates]
         if list(stamps) != sorted(stamps):
             raise LoadRefused("load dates must ascend")
@@ -177,6 +178,15 @@ class WarehouseLoader:
         self._totals.clear()
         return self.run(sources, [key_day(d) for d in later])
 
+    def skip(self, load_date: int, reason: str) -> None:
+        """Leave out the extract of a date that will never be complete, so that later ones can load.
+
+        The report shows its loads as failed; the stored report gives ``reason``. Members keep the state of the
+        load before. Until a later extract is loaded, ``run`` still loads this one when given its date.
+        """
+        seq = self.store.skip(load_date)
+        self._write_report(load_date, seq, [_Outcome(OBJECT_OF[load], False, error=f"skipped: {reason}") for load in self.options.loads])
+
     def report(self, run_only: bool = True) -> DataFrame:
         return self.store.read_report(LOAD_REPORT, self.store.run_id if run_only else None)
 

@@ -34,6 +34,7 @@ COMMIT_SCHEMA = struct(
 )
 
 WITHDRAWN = "_withdrawn"  # in place of a table: the folder is then the number of the first void commit
+SKIPPED = "_skipped"  # in place of a table: the extract of this date is not to be loaded
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,17 @@ class WarehouseStore:
     def latest_load_date(self) -> int | None:
         return max((c.load_date for c in self._commits), default=None)
 
-    def withdrawn_load_dates(self) -> set[int]:
-        """Load dates that were withdrawn as faulty and not loaded again since."""
-        return {c.load_date for c in self._log if c.table_name == WITHDRAWN} - {c.load_date for c in self._commits}
+    def dates_left_out(self) -> set[int]:
+        """Load dates that were withdrawn as faulty or skipped, and not loaded since."""
+        return {c.load_date for c in self._log if c.table_name in (WITHDRAWN, SKIPPED)} - {c.load_date for c in self._commits}
+
+    def skip(self, load_date: int) -> int:
+        """Leave out a date that is not loaded; returns the number of the log entry."""
+        if load_date in {c.load_date for c in self._commits}:
+            raise ValueError(f"load date {load_date} is stored; withdraw it instead")
+        seq = self.next_seq()
+        self._append([Commit(seq, load_date, SKIPPED, "", self.run_id)])
+        return seq
 
     def withdraw(self, load_date: int) -> list[int]:
         """Make the loads of ``load_date`` and all later ones void; returns the later load dates."""
@@ -215,5 +224,7 @@ def _valid_commits(log: list[Commit]) -> list[Commit]:
     """The commits that no later withdrawal has made void."""
     valid: list[Commit] = []
     for c in log:
+        if c.table_name == SKIPPED:
+            continue
         valid = [v for v in valid if v.seq < int(c.folder)] if c.table_name == WITHDRAWN else [*valid, c]
     return valid

@@ -79,7 +79,8 @@ class ExtractStream:
     def load_completed(self, stream_ended: bool) -> list[int]:
         """Load every landed extract that is complete and not yet committed, in date order.
 
-        Raises ``LoadFailed`` at the first one that fails; the next call begins with it.
+        Raises ``LoadFailed`` at the first one that fails; the next call begins with it. If a table will never
+        deliver that day, ``loader.skip`` lets the later ones load.
         """
         landed = self.landed()
         present = present_extracts(landed, list(self.tables))
@@ -90,8 +91,8 @@ class ExtractStream:
             return stream_ended or all(present[t] and d < max(present[t]) for t in self.tables)
 
         seen = set().union(*present.values()) if present else set()
-        withdrawn = self.loader.store.withdrawn_load_dates()
-        ready = sorted(d for d in seen if complete(d) and (committed is None or day_key(d) > committed) and day_key(d) not in withdrawn)
+        left_out = self.loader.store.dates_left_out()
+        ready = sorted(d for d in seen if complete(d) and (committed is None or day_key(d) > committed) and day_key(d) not in left_out)
         for d in ready:
             self.loader.load(landed, d, day_key(d), present)
         return [day_key(d) for d in ready]

@@ -61,6 +61,26 @@ def test_a_stream_retries_a_failed_extract_before_later_ones(spark, small, monke
     assert _rows(loader.table("dim_products")) == _rows(run_loads(spark, small, "products", PRODUCTS).table("dim_products"))
 
 
+def test_a_stream_goes_on_after_a_skipped_day(spark, small):
+    folder = new_work_dir(spark, "undelivered")
+    spark.read.parquet(f"{small}/products.parquet").write.parquet(f"{folder}/products.parquet")
+    delivered = F.col("extract_date") != F.lit("2000-01-04").cast("date")
+    spark.read.parquet(f"{small}/categories.parquet").filter(delivered).write.parquet(f"{folder}/categories.parquet")
+    stream = ExtractStream(spark, folder, new_work_dir(spark, "stream"), PRODUCTS)
+    for _ in range(2):  # the day blocks all later ones
+        with pytest.raises(LoadFailed, match="missing extract: categories"):
+            stream.run_available()
+    stream.loader.skip(20000104, "categories were never delivered")
+    loader = stream.run_available()
+    days = [d for d in source_dates(read_sources(spark, small)) if d.day != 4]
+    assert _rows(loader.table("dim_products")) == _rows(run_loads(spark, small, "skipped", PRODUCTS, days).table("dim_products"))
+    report = {r["load_date"]: r["error"] for r in loader.stored_report().collect()}
+    assert report == {20000103: None, 20000104: "skipped: categories were never delivered", 20000105: None, 20000106: None}
+    assert ExtractStream(spark, folder, stream.root, PRODUCTS).load_completed(stream_ended=True) == []
+    with pytest.raises(ValueError, match="withdraw it instead"):
+        loader.skip(20000105, "too late")
+
+
 def test_streams_read_folders_and_refuse_other_types(spark, small):
     folder = new_work_dir(spark, "folders")
     for table in ("products", "categories"):

@@ -34,7 +34,7 @@ def test_tables_equal_a_run_without_the_extract(spark, request, folder):
         assert _rows(loader.table(table, 20000105)) == _rows(never.table(table, 20000104))
     assert _rows(report) == _rows(never.report())
     assert _rows(loader.set_aside()) == _rows(never.set_aside())
-    assert again.store.withdrawn_load_dates() == {20000105}
+    assert again.store.dates_left_out() == {20000105}
 
 
 def test_the_last_load_can_be_withdrawn_and_its_repaired_extract_loaded(spark, small):
@@ -46,7 +46,7 @@ def test_the_last_load_can_be_withdrawn_and_its_repaired_extract_loaded(spark, s
     with pytest.raises(ValueError, match="not stored"):
         loader.withdraw(sources, 20000106)
     loader.run(sources, source_dates(sources)[-1:])
-    assert loader.store.withdrawn_load_dates() == set()
+    assert loader.store.dates_left_out() == set()
     assert {t: _rows(loader.table(t)) for t in TABLES} == before
 
 
