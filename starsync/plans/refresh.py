@@ -48,7 +48,7 @@ from starsync.plans.star import (
     key_day,
 )
 from starsync.schema import BIGINT, DOUBLE, INT, STRING, struct
-from starsync.session import apply_adaptive_settings
+from starsync.session import apply_adaptive_settings, remove_work
 from starsync.sources.extracts import SOURCE_SCHEMAS, Sources
 from starsync.sources.store import WarehouseStore, buckets_of
 from starsync.sources.validate import Validation, rule_for, set_aside_rows
@@ -265,6 +265,7 @@ class WarehouseLoader:
             q_out = quarantine.result()[0] if quarantine is not None else None
         for v in self._validations:
             v.release()
+        remove_work(self.spark, self._scratch)  # every job of this load has ended
         committed = all(o.ok for o in outcomes) and (q_out is None or q_out.ok)
         if q_out is not None and not q_out.ok:
             outcomes[-1] = _Outcome(outcomes[-1].obj, False, error=f"set-aside rows not written: {q_out.error}")
@@ -321,7 +322,7 @@ class WarehouseLoader:
                 self._max_keys[table], self._totals[table] = int(r[0] or 0), int(r[1])
             else:
                 self._max_keys[table], self._totals[table] = 0, 0
-        scratch = f"{self._scratch}-{table}"
+        scratch = f"{self._scratch}/{table}"
         res = scd2_sync(dim, staged, spec, stamp, self.options.restamp_history, self._max_keys[table], scratch)
         history = [f for f in stored if f.endswith("-closed")]
         rewrite_history = self.options.restamp_history
@@ -391,7 +392,7 @@ class WarehouseLoader:
     def _keep_sales(self, merged: DataFrame, staged: DataFrame, dim_products: DataFrame, label: str, folders: dict[str, str]) -> DataFrame:
         """Add what a merge changed to the stored sales summary; returns the changes, with the merged ``rows`` of each."""
         changes = sales_changes(merged)
-        scratch = f"{self._scratch}-sales-changes"
+        scratch = f"{self._scratch}/sales-changes"
         changes.write.mode("errorifexists").parquet(scratch)
         changes = self.spark.read.schema(changes.schema).parquet(scratch)
         if self.store.last_seq("sales_summary") == self.store.last_seq("fact_orders"):
@@ -482,7 +483,7 @@ class WarehouseLoader:
                     m[r["action"]] += int(r["rows"])
             folders["fact_orders"] = folder
         else:
-            scratch = f"{self._scratch}-staged-facts"
+            scratch = f"{self._scratch}/staged-facts"
             staged_rows.write.mode("errorifexists").parquet(scratch)
             staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
             classified = merge_snapshot(target, staged, o.fact_merge)

@@ -51,6 +51,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/starsync-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run and nothing reads any more."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back.
 

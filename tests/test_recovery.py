@@ -1,5 +1,7 @@
 """Loads that fail once: nothing is lost, and a second try gives what an undisturbed run gives."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ def test_a_failed_date_can_be_loaded_again(spark, small, monkeypatch, method):
     with pytest.raises(LoadFailed, match="disk gone"):
         loader.run(sources, dates)
     assert loader.store.latest_load_date() == 20000104
+    assert not os.listdir(f"{loader.store.root.removeprefix('file:')}/_scratch")
     failed = loader.report().filter("load_date = 20000105").filter(F.col("status").contains("failed")).count()
     assert failed == (2 if method == "_load_customers" else 1)
     loader.run(sources, dates[2:])
