@@ -15,6 +15,7 @@ from starsync.operators.scd2 import current_rows
 from starsync.operators.validity import lookup_version_on
 from starsync.plans.runs import PRODUCT_LOADS, run_loads
 from starsync.plans.star import PRODUCT_SPEC
+from starsync.session import materialize
 from starsync.sources.extracts import extract_dates, read_sources
 from starsync.sources.validate import rule_for, valid_rows
 
@@ -48,7 +49,8 @@ def moved_sales(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
     """
     totals = [F.sum(m).alias(m) for m in MEASURES]
     entered = F.date_format("entered", "yyyyMMdd").cast("int")
-    keyed = lookup_version_on(lines, dim_products, [("product_id", "product_id")], entered, PRODUCT_SPEC)
+    by_day = materialize(lines.groupBy("product_id", "entered").agg(*totals), "sales-by-day-entered")  # read twice below
+    keyed = lookup_version_on(by_day, dim_products, [("product_id", "product_id")], entered, PRODUCT_SPEC)
     by_version = keyed.groupBy("product_id", "product_key").agg(*totals)
     then = dim_products.select("product_key", F.col("product_category_name").alias("category_when_entered"))
     now = current_rows(dim_products).select("product_id", F.col("product_category_name").alias("category_now"))
