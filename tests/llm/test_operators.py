@@ -252,6 +252,17 @@ def test_shards_fit_their_limit(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_the_shard_directory_grows_with_the_shards(spark, monkeypatch):
+    """Many short documents in more shards than one page of ten bits can name."""
+    stored, keep = [], sharding.materialize
+    monkeypatch.setattr(sharding, "materialize", lambda df, label: stored.append((label, keep(df, label))) or stored[-1][1])
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 100).alias("text"))
+    placed = sharding.shard_documents(docs, 2000)
+    assert placed.count() == 40_000 and placed.filter("over_limit").isEmpty()
+    directories = [df.count() for label, df in stored if label in ("shard-slots", "shard-directory")]
+    assert max(directories) < 20_000
+
+
 def _labelled(spark):
     """Made-up sentences: rude ones hold an invented swear word, bad ones are full of symbols."""
     rng = np.random.default_rng(8)
