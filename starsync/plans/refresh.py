@@ -441,13 +441,13 @@ class WarehouseLoader:
         # rule (null-safe, deletes on) the table after the merge is exactly the staged facts, so
         # that write is the new snapshot and the merge join only counts actions. Otherwise the
         # staged facts go to a scratch folder and the merged rows are written from the join.
-        # The mirrored snapshots are stored by order, so the next merge shuffles neither side.
+        # All of them are stored by order, so that a merge shuffles neither side.
         mirror = o.fact_merge.null_safe and o.fact_merge.delete_missing
         if o.keep_sales and not mirror:
             raise ValueError("the sales summary is kept for mirrored facts only")
         earlier = self.store.folder_of("fact_orders")
         stored_buckets = buckets_of(earlier, "order_id")
-        buckets = self._buckets(lines, stored_buckets) if mirror else None
+        buckets = self._buckets(lines, stored_buckets)
         flagged = stage_fact_orders(
             details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True, partitions=buckets
         ).drop("extract_date")
@@ -483,18 +483,24 @@ class WarehouseLoader:
                     m[r["action"]] += int(r["rows"])
             folders["fact_orders"] = folder
         else:
-            scratch = f"{self._scratch}/staged-facts"
-            staged_rows.write.mode("errorifexists").parquet(scratch)
-            staged = self.spark.read.schema(FACT_ORDERS).parquet(scratch)
-            classified = merge_snapshot(target, staged, o.fact_merge)
-            obs = Observation(f"fact_orders_{label}")
-            a = F.col("action")
-            observed = classified.observe(
-                obs,
-                *[F.coalesce(F.sum(F.when(a == x, 1).otherwise(0)), F.lit(0)).alias(x) for x in (INSERT, UPDATE, DELETE, UNCHANGED)],
-            )
-            folders["fact_orders"] = self.store.write("fact_orders", merged_rows(observed, o.fact_merge), label)
-            m = obs.get
+            scratch = self._scratch.removeprefix(f"{self.store.root}/")
+            folder = self.store.write_buckets(scratch, staged_rows, "staged", "order_id", buckets)
+            with ExitStack() as open_:
+                staged = open_.enter_context(self.store.buckets(scratch, folder, FACT_ORDERS))
+                if stored_buckets == buckets:
+                    target = open_.enter_context(self.store.buckets("fact_orders", earlier, FACT_ORDERS))
+                else:
+                    target = target.repartition(buckets, "order_id")
+                classified = merge_snapshot(target, staged, replace(o.fact_merge, stored_by="order_id"))
+                obs = Observation(f"fact_orders_{label}")
+                a = F.col("action")
+                observed = classified.observe(
+                    obs,
+                    *[F.coalesce(F.sum(F.when(a == x, 1).otherwise(0)), F.lit(0)).alias(x) for x in (INSERT, UPDATE, DELETE, UNCHANGED)],
+                )
+                rows = merged_rows(observed, o.fact_merge)
+                folders["fact_orders"] = self.store.write_buckets("fact_orders", rows, label, "order_id", buckets)
+                m = obs.get
         counts = {
             "inserted": int(m[INSERT]),
             "updated": int(m[UPDATE]),

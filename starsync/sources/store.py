@@ -211,7 +211,7 @@ class WarehouseStore:
 
 
 def _catalog_name(table: str, folder: str) -> str:
-    return f"{table}_{folder}".replace("-", "_").lower()
+    return f"{table}_{folder}".replace("-", "_").replace("/", "_").lower()
 
 
 def buckets_of(folder: str | None, key: str) -> int | None:

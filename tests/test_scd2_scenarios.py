@@ -1,6 +1,7 @@
 """History and merge behaviour on small made-up extracts, one scenario per test."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,8 @@ from starsync.plans.refresh import (
     LoadRefused,
     WarehouseLoader,
 )
+from starsync.plans.star import FACT_MERGE
+from starsync.sources.store import buckets_of
 from tests.builders import day, seed_rows, sources, stacked
 
 
@@ -172,6 +175,19 @@ def test_repeated_load_changes_nothing(spark, tmp_path):
     assert {t: _rows(again.table(t), "*") for t in before} == before
 
 
+def test_partial_feeds_merge_into_facts_stored_by_order(spark, tmp_path):
+    """The second extract lacks one line and changes the other; the third brings a new line."""
+    ext = [seed_rows(day(i)) for i in range(3)]
+    ext[1]["order_details"] = [(11077, 75, Decimal("8.0000"), 4, day(1))]
+    ext[2]["order_details"] = [(11077, 76, Decimal("1.0000"), 1, day(2))]
+    wl = _loader(spark, tmp_path, fact_merge=replace(FACT_MERGE, delete_missing=False))
+    rep = wl.run(sources(spark, **stacked(*ext))).filter(F.col("object") == OBJECT_FACTS)
+    assert _rows(rep, "load_date", "inserted", "updated", "deleted") == [(20180801, 2, 0, 0), (20180802, 0, 1, 0), (20180803, 1, 0, 0)]
+    kept = [(11076, Decimal("18.0000")), (11077, Decimal("1.0000")), (11077, Decimal("8.0000"))]
+    assert _rows(wl.table("fact_orders"), "order_id", "actual_order_unit_price") == kept
+    assert buckets_of(wl.store.folder_of("fact_orders"), "order_id")
+
+
 def test_earlier_load_date_is_refused(spark, tmp_path):
     src = sources(spark, **stacked(seed_rows(day(0)), seed_rows(day(1))))
     _loader(spark, tmp_path).run(src)
