@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsync.functions.conform import fixed_string
 from starsync.operators.changes import DELETE, INSERT, UPDATE
-from starsync.operators.keys import fk_violations
+from starsync.operators.keys import fk_violations, same_key
 from starsync.operators.merge import MergeSpec, merge_snapshot
 from starsync.plans import staging
 from starsync.plans.calendar import build_dim_dates
@@ -218,7 +218,8 @@ def dropped_lines(
         F.lit(True).alias("has_order"),
     )
     # Orders without a customer need no lookup, and would all meet in one task of the join.
-    known = h.filter(F.col("customer_id").isNotNull()).join(_known_since(dim_customers, "customer_id", "customer_since"), "customer_id", "left")
+    since = _known_since(dim_customers, "customer_id", "customer_since").withColumnRenamed("customer_id", "member")
+    known = h.filter(F.col("customer_id").isNotNull()).join(since, same_key(["customer_id"], ["member"]), "left").drop("member")
     h = known.unionByName(h.filter(F.col("customer_id").isNull()), allowMissingColumns=True)
     lines = details.select("extract_date", "order_id", "product_id").join(h, ["extract_date", "order_id"], "left")
     lines = lines.join(_known_since(dim_products, "product_id", "product_since"), "product_id", "left")
