@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,7 @@ from starsync.operators.ranges import RANGE_SUMS, compared_ranges, range_bits, r
 from starsync.operators.scd2 import Scd2Spec, scd2_sync
 from starsync.plans.calendar import build_dim_dates
 from starsync.plans.sales import SALES_SUMMARY, sales_changes, updated_sales
-from starsync.plans.staging import stage_customers, stage_fact_orders, stage_products
+from starsync.plans.staging import keyed_details, keyed_fact_orders, keyed_headers, stage_customers, stage_products
 from starsync.plans.star import (
     CALENDAR_END,
     CALENDAR_START,
@@ -69,7 +70,7 @@ STORED_REPORT = struct(
     ("outside_calendar", BIGINT), ("error", STRING), ("seconds", DOUBLE), ("seq", INT), ("run_id", STRING),
 )
 
-LINES_PER_BUCKET = 5_000_000
+LINES_PER_BUCKET = 1_000_000  # a task groups, sorts and joins the lines of one bucket
 
 OBJECT_OF = {"products": OBJECT_PRODUCTS, "customers": OBJECT_CUSTOMERS, "dates": OBJECT_DATES, "facts": OBJECT_FACTS}
 ALL_LOADS = ("products", "customers", "dates", "facts")
@@ -200,6 +201,17 @@ class WarehouseLoader:
             seq = max((c.seq for c in self.store.commits if c.load_date <= load_date), default=0)
         return self.store.read(name, _schema(name), seq)
 
+    @contextmanager
+    def stored_facts(self, load_date: int) -> Iterator[DataFrame]:
+        """The facts as they were after the last load of ``load_date``, read so that joins by order need no shuffle."""
+        seq = max((c.seq for c in self.store.commits if c.load_date <= load_date), default=0)
+        folder = self.store.folder_of("fact_orders", seq)
+        if folder is None:
+            yield self.store.empty(FACT_ORDERS)
+        else:
+            with self.store.buckets("fact_orders", folder, FACT_ORDERS) as facts:
+                yield facts
+
     def set_aside(self) -> DataFrame:
         """The source rows that committed loads set aside, all columns as delivered."""
         folders = sorted({c.folder for c in self.store.commits if c.table_name == "quarantine"})
@@ -243,25 +255,23 @@ class WarehouseLoader:
         new_products = extras.get(OBJECT_PRODUCTS)
         new_customers = extras.get(OBJECT_CUSTOMERS)
         dims_ok = all(o.ok for o in outcomes)
-        quarantine = None
+        quarantine, facts, keyed = None, None, None
         with ThreadPoolExecutor(max_workers=2) as pool:
-            if "facts" in opts.loads and dims_ok and not missing("facts"):
-                lines = present["order_details"][day]
-                headers = self._validated(ext, "order_headers", label, folders)
-                details = self._validated(ext, "order_details", label, folders)
+            if "facts" in opts.loads and dims_ok:
+                facts, keyed = self._guard(
+                    OBJECT_FACTS, missing("facts"), lambda: self._keyed_orders(ext, present["order_details"][day], new_customers, new_products)
+                )
             # The set-aside rows of every table are written while the facts load.
             if dims_ok and opts.write_quarantine:
                 quarantine = pool.submit(self._guard, "quarantine", [], lambda: self._write_quarantine(label, folders))
             if "facts" in opts.loads:
-                if not dims_ok:
-                    outcomes.append(_Outcome(OBJECT_FACTS, False, error="skipped: a dimension load of this date failed"))
-                else:
-                    out, _ = self._guard(
-                        OBJECT_FACTS,
-                        missing("facts"),
-                        lambda: self._load_facts(stamp, label, folders, headers, details, new_customers, new_products, lines),
-                    )
-                    outcomes.append(out)
+                if facts is None:
+                    facts = _Outcome(OBJECT_FACTS, False, error="skipped: a dimension load of this date failed")
+                elif facts.ok:
+                    before = facts.seconds
+                    facts, _ = self._guard(OBJECT_FACTS, [], lambda: self._load_facts(label, folders, *keyed))
+                    facts.seconds += before
+                outcomes.append(facts)
             q_out = quarantine.result()[0] if quarantine is not None else None
         for v in self._validations:
             v.release()
@@ -291,12 +301,12 @@ class WarehouseLoader:
         except Exception as e:  # a failed load is reported, and its date is not committed
             return _Outcome(obj, False, error=f"{type(e).__name__}: {e}", seconds=time.monotonic() - began), None
 
-    def _validated(self, ext: Sources, table: str, label: str, folders: dict[str, str], nocase: bool = False) -> DataFrame:
+    def _validated(self, ext: Sources, table: str, nocase: bool = False, extended: DataFrame | None = None) -> DataFrame:
         """Valid rows of one extract; the set-aside rows are written beside the tables.
 
         Valid and set-aside rows come from one cached aggregation by key.
         """
-        v = Validation(ext.table(table), rule_for(table, nocase), cache=self.options.write_quarantine)
+        v = Validation(ext.table(table), rule_for(table, nocase), self.options.write_quarantine, extended)
         self._validations.append(v)
         return v.valid()
 
@@ -354,13 +364,13 @@ class WarehouseLoader:
 
     def _load_products(self, ext: Sources, stamp: int, label: str, folders: dict[str, str]):
         staged = stage_products(
-            self._validated(ext, "products", label, folders), self._validated(ext, "categories", label, folders)
+            self._validated(ext, "products"), self._validated(ext, "categories")
         ).drop("extract_date")
         return self._sync_dimension("dim_products", DIM_PRODUCTS, staged, PRODUCT_SPEC, stamp, label, folders)
 
     def _load_customers(self, ext: Sources, stamp: int, label: str, folders: dict[str, str]):
         nocase = self.options.customers_nocase
-        staged = stage_customers(self._validated(ext, "customers", label, folders, nocase)).drop("extract_date")
+        staged = stage_customers(self._validated(ext, "customers", nocase)).drop("extract_date")
         spec = CUSTOMER_SPEC_NOCASE if nocase else CUSTOMER_SPEC
         return self._sync_dimension("dim_customers", DIM_CUSTOMERS, staged, spec, stamp, label, folders)
 
@@ -430,12 +440,23 @@ class WarehouseLoader:
         wanted = max(self.spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_BUCKET))
         return stored if stored and stored <= 2 * wanted and wanted <= 2 * stored else wanted
 
-    def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers, details, dim_customers, dim_products, lines: int):
-        o = self.options
+    def _keyed_orders(self, ext: Sources, lines: int, dim_customers: DataFrame | None, dim_products: DataFrame | None):
+        """Valid orders and lines of one extract with their customer and product keys, dealt out as facts are stored.
+
+        Keys are looked up first, so that each line is shuffled once for all that follows: validation, the
+        join with its order, and storage.
+        """
         if dim_customers is None:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
             dim_products = self.store.read("dim_products", DIM_PRODUCTS)
+        buckets = self._buckets(lines, buckets_of(self.store.folder_of("fact_orders"), "order_id"))
+        headers = self._validated(ext, "order_headers", extended=keyed_headers(ext.order_headers, dim_customers, buckets))
+        details = self._validated(ext, "order_details", extended=keyed_details(ext.order_details, dim_products, buckets))
+        return {}, (headers, details, dim_products, buckets)
+
+    def _load_facts(self, label: str, folders: dict[str, str], headers: DataFrame, details: DataFrame, dim_products: DataFrame, buckets: int):
+        o = self.options
         # The staged facts are written once. Lines of orders outside the calendar are counted in
         # that write's final stage (exactly once, even when tasks are retried). Under the mirror
         # rule (null-safe, deletes on) the table after the merge is exactly the staged facts, so
@@ -447,10 +468,7 @@ class WarehouseLoader:
             raise ValueError("the sales summary is kept for mirrored facts only")
         earlier = self.store.folder_of("fact_orders")
         stored_buckets = buckets_of(earlier, "order_id")
-        buckets = self._buckets(lines, stored_buckets)
-        flagged = stage_fact_orders(
-            details, headers, dim_customers, dim_products, o.calendar_start, o.calendar_end, flag_outside=True, partitions=buckets
-        ).drop("extract_date")
+        flagged = keyed_fact_orders(details, headers, o.calendar_start, o.calendar_end)
         staged_obs = Observation(f"staged_{label}")
         outside = F.coalesce(F.sum(F.when(~F.col("in_calendar"), 1).otherwise(0)), F.lit(0))
         staged_rows = flagged.observe(

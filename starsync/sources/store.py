@@ -174,9 +174,13 @@ class WarehouseStore:
         """The committed snapshot of ``table`` (latest, or as of a commit); empty if none."""
         folders = self.folders_of(table, as_of_seq)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.empty(schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{f}" for f in folders])
 
+    def empty(self, schema: StructType) -> DataFrame:
+        """A table without rows, as Spark's optimizer knows: a first merge then shuffles nothing to meet it."""
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def read_uncommitted(self, table: str, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}")
 

@@ -5,8 +5,9 @@ import re
 from decimal import Decimal
 
 from starsync.operators import lookup_key
+from starsync.plans.staging import keyed_details, keyed_fact_orders, keyed_headers
 from starsync.sources.extracts import SOURCE_SCHEMAS
-from starsync.sources.validate import quarantine_rows, rule_for
+from starsync.sources.validate import Validation, quarantine_rows, rule_for
 
 
 def _plan(df):
@@ -30,3 +31,17 @@ def test_setting_rows_aside_does_not_shuffle_the_source(spark):
     aside = quarantine_rows(df, rule_for("order_details"))
     assert sorted((r["reason"], r["quantity"]) for r in aside.collect()) == [("conflicting_key", 1), ("conflicting_key", 2), ("null_key", 1)]
     assert "hashpartitioning" not in _plan(aside)
+
+
+def test_lines_are_shuffled_once_to_be_validated_and_to_meet_their_order(spark):
+    day, noon = dt.date(2018, 8, 1), dt.datetime(1998, 5, 5, 12)
+    lines = [(1, 17, Decimal(5), 1, day), (1, 17, Decimal(5), 1, day), (1, 99, Decimal(5), 1, day), (2, 17, None, 2, day), (2, 17, None, 3, day), (3, 17, None, 4, day)]
+    orders = [(1, "CUST1", noon, None, None, day), (2, "CUST1", noon, None, None, day), (3, None, noon, None, None, day)]
+    details, headers = spark.createDataFrame(lines, SOURCE_SCHEMAS["order_details"]), spark.createDataFrame(orders, SOURCE_SCHEMAS["order_headers"])
+    products = spark.createDataFrame([(17, 1), (17, 6)], "product_id long, product_key long")
+    customers = spark.createDataFrame([("CUST1", 3)], "customer_id string, customer_key long")
+    valid_lines = Validation(details, rule_for("order_details"), extended=keyed_details(details, products, 3)).valid()
+    valid_orders = Validation(headers, rule_for("order_headers"), extended=keyed_headers(headers, customers, 3)).valid()
+    facts = keyed_fact_orders(valid_lines, valid_orders)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\)", _plan(facts)) == [("order_id", "3")] * 2
+    assert [tuple(r) for r in facts.collect()] == [(1, 3, 19980505, 6, Decimal(5), 1, True)]
