@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
 
@@ -163,34 +164,39 @@ def order_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- the last fact merge ---------------------------------------------------------------------
-def _last_merge(spark: SparkSession, source_dir: str, spec: MergeSpec = FACT_MERGE) -> DataFrame:
-    """Stored facts before the last load against the last extract's staged facts, labelled."""
+def _last_merge(spark: SparkSession, source_dir: str, columns: tuple[str, ...], action: str | None = None) -> DataFrame:
+    """Stored facts before the last load against the last extract's staged facts: the keys with one action, or all.
+
+    A mirror stores the facts it staged as they are, by order. So both sides are read from there and meet
+    without being shuffled.
+    """
     sources = read_sources(spark, source_dir)
     dates = source_dates(sources)
     loader = run_loads(spark, source_dir, "facts", sources=sources)
     before = day_key(dates[-2]) if len(dates) > 1 else 0
-    target = loader.table("fact_orders", before)
-    return merge_snapshot(target, _staged_facts(sources, dates[-1], loader), spec)
+    with loader.stored_facts(before) as target, loader.stored_facts(day_key(dates[-1])) as staged:
+        merged = merge_snapshot(target, staged, replace(FACT_MERGE, stored_by="order_id"))
+        return materialize((merged.filter(F.col("action") == action) if action else merged).select(*columns), "merged-facts")
 
 
 def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact key of the last merge with its action."""
-    return _last_merge(spark, source_dir).select(*FACT_KEYS, "action")
+    return _last_merge(spark, source_dir, (*FACT_KEYS, "action"))
 
 
 def merge_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact rows the last load inserts."""
-    return _last_merge(spark, source_dir).filter(F.col("action") == INSERT).select(*FACT_KEYS, *FACT_MEASURES)
+    return _last_merge(spark, source_dir, (*FACT_KEYS, *FACT_MEASURES), INSERT)
 
 
 def merge_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact rows the last load updates, as they stand after the update."""
-    return _last_merge(spark, source_dir).filter(F.col("action") == UPDATE).select(*FACT_KEYS, *FACT_MEASURES)
+    return _last_merge(spark, source_dir, (*FACT_KEYS, *FACT_MEASURES), UPDATE)
 
 
 def merge_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact rows the last load deletes, with their stored measures."""
-    return _last_merge(spark, source_dir).filter(F.col("action") == DELETE).select(*FACT_KEYS, *FACT_MEASURES)
+    return _last_merge(spark, source_dir, (*FACT_KEYS, *FACT_MEASURES), DELETE)
 
 
 # -- lines that do not make it -------------------------------------------------------------------

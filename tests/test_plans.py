@@ -4,6 +4,7 @@ import datetime as dt
 from dataclasses import replace
 
 from starsync.operators.merge import merge_snapshot
+from starsync.plans import facts
 from starsync.plans.facts import _staged_facts
 from starsync.plans.history import staged_products
 from starsync.plans.refresh import LoadOptions
@@ -52,3 +53,23 @@ def test_snapshots_stored_by_order_merge_without_a_shuffle(spark, small):
     plain = merge_snapshot(*(store.read_uncommitted("fact_orders", f, FACT_ORDERS) for f in (before, after)), FACT_MERGE)
     assert got == sorted(tuple(r) for r in plain.groupBy("action").count().collect())
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("fact_orders")]
+
+
+def test_the_last_merge_is_read_from_stored_facts_without_a_shuffle(spark, small, monkeypatch):
+    plans = []
+
+    def merge(*args):
+        merged = merge_snapshot(*args)
+        plans.append(_plan(merged))
+        return merged
+
+    monkeypatch.setattr(facts, "merge_snapshot", merge)
+    assert facts.merge_delete(spark, small).count() > 0
+    assert len(plans) == 1 and "FullOuter" in plans[0] and "Exchange" not in plans[0], plans
+
+
+def test_a_first_merge_shuffles_nothing(spark, small):
+    store = run_loads(spark, small, "facts").store
+    first = merge_snapshot(store.empty(FACT_ORDERS), store.read("fact_orders", FACT_ORDERS), FACT_MERGE)
+    assert {r["action"] for r in first.select("action").distinct().collect()} == {"insert"}
+    assert "Exchange" not in _plan(first)
