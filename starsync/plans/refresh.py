@@ -269,7 +269,7 @@ class WarehouseLoader:
                     facts = _Outcome(OBJECT_FACTS, False, error="skipped: a dimension load of this date failed")
                 elif facts.ok:
                     before = facts.seconds
-                    facts, _ = self._guard(OBJECT_FACTS, [], lambda: self._load_facts(label, folders, *keyed))
+                    facts, _ = self._guard(OBJECT_FACTS, [], lambda: self._load_facts(stamp, label, folders, *keyed))
                     facts.seconds += before
                 outcomes.append(facts)
             q_out = quarantine.result()[0] if quarantine is not None else None
@@ -455,7 +455,7 @@ class WarehouseLoader:
         details = self._validated(ext, "order_details", extended=keyed_details(ext.order_details, dim_products, buckets))
         return {}, (headers, details, dim_products, buckets)
 
-    def _load_facts(self, label: str, folders: dict[str, str], headers: DataFrame, details: DataFrame, dim_products: DataFrame, buckets: int):
+    def _load_facts(self, stamp: int, label: str, folders: dict[str, str], headers: DataFrame, details: DataFrame, dim_products: DataFrame, buckets: int):
         o = self.options
         # The staged facts are written once. Lines of orders outside the calendar are counted in
         # that write's final stage (exactly once, even when tasks are retried). Under the mirror
