@@ -4,8 +4,11 @@ import datetime as dt
 import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starsync.operators import lookup_key
 from starsync.plans.staging import keyed_details, keyed_fact_orders, keyed_headers
+from starsync.session import apply_adaptive_settings
 from starsync.sources.extracts import SOURCE_SCHEMAS
 from starsync.sources.validate import Validation, quarantine_rows, rule_for
 
@@ -45,3 +48,12 @@ def test_lines_are_shuffled_once_to_be_validated_and_to_meet_their_order(spark):
     facts = keyed_fact_orders(valid_lines, valid_orders)
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\)", _plan(facts)) == [("order_id", "3")] * 2
     assert [tuple(r) for r in facts.collect()] == [(1, 3, 19980505, 6, Decimal(5), 1, True)]
+
+
+def test_small_cached_tables_have_few_partitions(spark):
+    apply_adaptive_settings(spark)
+    rows = [(i, 1, Decimal(5), 1, dt.date(2018, 8, 1)) for i in range(100)]
+    checked = Validation(spark.createDataFrame(rows, SOURCE_SCHEMAS["order_details"]), rule_for("order_details"), cache=True)
+    assert checked.valid().count() == 100
+    assert checked.groups.select(F.spark_partition_id()).distinct().count() == 1
+    checked.release()
