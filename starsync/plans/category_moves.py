@@ -22,6 +22,11 @@ from starsync.sources.validate import rule_for, valid_rows
 MEASURES = ("lines", "quantity", "revenue")
 
 
+def valid_lines(details: DataFrame) -> DataFrame:
+    """The valid order lines of all extracts, dealt out by order: sums by line need not shuffle them again."""
+    return valid_rows(details.filter("order_id IS NOT NULL").repartition("order_id"), rule_for("order_details"))
+
+
 def entered_lines(lines: DataFrame, last: dt.date) -> DataFrame:
     """The order lines of extract ``last``, each with the first extract that held it.
 
@@ -66,5 +71,5 @@ def sales_by_category_when_entered(spark: SparkSession, source_dir: str) -> Data
     """Sales of the last extract by the category each product had when the line was entered, and has now."""
     sources = read_sources(spark, source_dir)
     dim = run_loads(spark, source_dir, "products", PRODUCT_LOADS, sources=sources).table("dim_products")
-    lines = valid_rows(sources.order_details, rule_for("order_details"))
+    lines = valid_lines(sources.order_details)
     return moved_sales(entered_lines(lines, extract_dates(sources.order_details)[-1]), dim)

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starsync.operators import lookup_key
+from starsync.plans.category_moves import entered_lines, valid_lines
 from starsync.plans.staging import keyed_details, keyed_fact_orders, keyed_headers
 from starsync.session import apply_adaptive_settings
 from starsync.sources.extracts import SOURCE_SCHEMAS
@@ -57,3 +58,11 @@ def test_small_cached_tables_have_few_partitions(spark):
     assert checked.valid().count() == 100
     assert checked.groups.select(F.spark_partition_id()).distinct().count() == 1
     checked.release()
+
+
+def test_lines_of_all_extracts_are_shuffled_once_to_be_validated_and_summed(spark):
+    first, last = dt.date(2018, 8, 1), dt.date(2018, 8, 2)
+    rows = [(1, 17, Decimal(5), 2, first), (1, 17, Decimal(5), 3, last), (2, 17, Decimal(1), 1, last), (2, 17, Decimal(1), 9, last), (None, 17, None, 1, last)]
+    lines = entered_lines(valid_lines(spark.createDataFrame(rows, SOURCE_SCHEMAS["order_details"])), last)
+    assert len(re.findall(r"Exchange hashpartitioning", _plan(lines))) == 1
+    assert [tuple(r) for r in lines.collect()] == [(1, 17, first, 1, 3, Decimal(15))]
