@@ -49,13 +49,17 @@ def validate_extracts(spark: SparkSession, source_dir: str, report_path: str | N
 def quarantine_source_rows(spark: SparkSession, source_dir: str, rows_path: str | None = None) -> DataFrame:
     """Per table, extract, key and reason: the rows no load may use, counted.
 
-    The rows themselves are written to ``rows_path`` (a new folder by default), all columns kept.
+    The rows themselves are written to ``rows_path`` (a new folder by default), all columns kept, and counted there:
+    they are few, while the source tables would have to be shuffled once more.
     """
     sources = read_sources(spark, source_dir)
     rows = set_aside_rows([Validation(sources.table(t), rule_for(t)) for t in TABLES])
-    rows.write.parquet(rows_path or new_work_dir(spark, "set-aside-rows"))
+    path = rows_path or new_work_dir(spark, "set-aside-rows")
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     return reduce(
-        DataFrame.unionByName, [quarantine_summary(sources.table(t), rule_for(t)) for t in TABLES]
+        DataFrame.unionByName,
+        [quarantine_summary(stored.filter(F.col("table") == t).select(*SOURCE_SCHEMAS[t].names), rule_for(t)) for t in TABLES],
     )
 
 

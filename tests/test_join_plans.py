@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsync.operators import lookup_key
 from starsync.plans.category_moves import entered_lines, valid_lines
+from starsync.plans.extract_checks import quarantine_source_rows
 from starsync.plans.staging import keyed_details, keyed_fact_orders, keyed_headers
 from starsync.session import apply_adaptive_settings
 from starsync.sources.extracts import SOURCE_SCHEMAS
@@ -66,3 +67,14 @@ def test_lines_of_all_extracts_are_shuffled_once_to_be_validated_and_summed(spar
     lines = entered_lines(valid_lines(spark.createDataFrame(rows, SOURCE_SCHEMAS["order_details"])), last)
     assert len(re.findall(r"Exchange hashpartitioning", _plan(lines))) == 1
     assert [tuple(r) for r in lines.collect()] == [(1, 17, first, 1, 3, Decimal(15))]
+
+
+def test_set_aside_rows_are_counted_where_they_were_written(spark, tmp_path):
+    day = dt.date(2018, 8, 1)
+    lines = [(1, 1, None, 1, day), (1, 1, None, 2, day), (1, 1, None, 2, day), (2, 1, None, 1, None), (2, 1, None, 2, None), (3, 1, None, 1, day), (None, 1, None, 1, day)]
+    for table, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame(lines if table == "order_details" else [], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    counted = quarantine_source_rows(spark, str(tmp_path), f"{tmp_path}/aside")
+    assert all("/aside/" in f for f in counted.inputFiles())
+    found = {(r["extract_date"], r["row_key"], r["reason"], r["distinct_rows"], r["raw_rows"]) for r in counted.collect()}
+    assert found == {(day, "1|1", "conflicting_key", 2, 3), (None, "2|1", "conflicting_key", 2, 2), (day, None, "null_key", 1, 1)}
