@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ STORED_REPORT = struct(
     ("outside_calendar", BIGINT), ("error", STRING), ("seconds", DOUBLE), ("seq", INT), ("run_id", STRING),
 )
 
-LINES_PER_BUCKET = 1_000_000  # a task groups, sorts and joins the lines of one bucket
+ROWS_PER_BUCKET = 1_000_000  # a task groups, sorts and joins the order lines, and the orders, of one bucket
 
 OBJECT_OF = {"products": OBJECT_PRODUCTS, "customers": OBJECT_CUSTOMERS, "dates": OBJECT_DATES, "facts": OBJECT_FACTS}
 ALL_LOADS = ("products", "customers", "dates", "facts")
@@ -258,8 +259,9 @@ class WarehouseLoader:
         quarantine, facts, keyed = None, None, None
         with ThreadPoolExecutor(max_workers=2) as pool:
             if "facts" in opts.loads and dims_ok:
+                rows = max(present[t].get(day, 0) for t in SOURCES_OF["facts"])
                 facts, keyed = self._guard(
-                    OBJECT_FACTS, missing("facts"), lambda: self._keyed_orders(ext, present["order_details"][day], new_customers, new_products)
+                    OBJECT_FACTS, missing("facts"), lambda: self._keyed_orders(ext, rows, new_customers, new_products)
                 )
             # The set-aside rows of every table are written while the facts load.
             if dims_ok and opts.write_quarantine:
@@ -435,12 +437,12 @@ class WarehouseLoader:
         seqs = [max(c.seq for c in self.store.commits if c.load_date <= d) for d in (before, after)]
         return self._compared_folders(*(self.store.folder_of("fact_ranges", seq) for seq in seqs))
 
-    def _buckets(self, lines: int, stored: int | None) -> int:
-        """Buckets for a snapshot of about ``lines`` facts: those stored already, unless the table has outgrown them."""
-        wanted = max(self.spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_BUCKET))
+    def _buckets(self, rows: int, stored: int | None) -> int:
+        """Buckets for a snapshot of about ``rows`` facts: those stored already, unless the table has outgrown them."""
+        wanted = max(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET))
         return stored if stored and stored <= 2 * wanted and wanted <= 2 * stored else wanted
 
-    def _keyed_orders(self, ext: Sources, lines: int, dim_customers: DataFrame | None, dim_products: DataFrame | None):
+    def _keyed_orders(self, ext: Sources, rows: int, dim_customers: DataFrame | None, dim_products: DataFrame | None):
         """Valid orders and lines of one extract with their customer and product keys, dealt out as facts are stored.
 
         Keys are looked up first, so that each line is shuffled once for all that follows: validation, the
@@ -450,7 +452,7 @@ class WarehouseLoader:
             dim_customers = self.store.read("dim_customers", DIM_CUSTOMERS)
         if dim_products is None:
             dim_products = self.store.read("dim_products", DIM_PRODUCTS)
-        buckets = self._buckets(lines, buckets_of(self.store.folder_of("fact_orders"), "order_id"))
+        buckets = self._buckets(rows, buckets_of(self.store.folder_of("fact_orders"), "order_id"))
         headers = self._validated(ext, "order_headers", extended=keyed_headers(ext.order_headers, dim_customers, buckets))
         details = self._validated(ext, "order_details", extended=keyed_details(ext.order_details, dim_products, buckets))
         return {}, (headers, details, dim_products, buckets)
@@ -552,12 +554,11 @@ def present_extracts(sources: Sources, tables: list[str]) -> dict[str, dict[dt.d
     """Which extract dates each table holds, and how many rows of each, from one small aggregation."""
     if not tables:
         return {}
-    parts = [sources.table(t).select(F.lit(t).alias("t"), "extract_date") for t in tables]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    counts = [
+        sources.table(t).filter("extract_date IS NOT NULL").groupBy("extract_date").count().select(F.lit(t).alias("t"), "*") for t in tables
+    ]
     out: dict[str, dict[dt.date, int]] = {t: {} for t in tables}
-    for r in union.filter("extract_date IS NOT NULL").groupBy("t", "extract_date").count().collect():
+    for r in reduce(DataFrame.unionByName, counts).collect():
         out[r["t"]][r["extract_date"]] = r["count"]
     return out
 

@@ -50,6 +50,7 @@ def test_lines_are_shuffled_once_to_be_validated_and_to_meet_their_order(spark):
     facts = keyed_fact_orders(valid_lines, valid_orders)
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\)", _plan(facts)) == [("order_id", "3")] * 2
     assert [tuple(r) for r in facts.collect()] == [(1, 3, 19980505, 6, Decimal(5), 1, True)]
+    assert "ShuffledHashJoin" in _plan(facts) and "SortMergeJoin" not in _plan(facts)
 
 
 def test_small_cached_tables_have_few_partitions(spark):
