@@ -29,6 +29,21 @@ def test_lookup_by_text_broadcasts_numbers_as_keys(spark):
     assert keys and all(k.startswith("xxhash64(") for k in keys)
 
 
+def test_many_versions_of_a_wide_dimension_are_not_broadcast(spark, tmp_path):
+    keys = spark.range(50_000).select(F.xxhash64("id").alias("member"), F.xxhash64("id", F.lit(1)).alias("member_key"))
+    keys.select("*", *[F.lit("x").alias(f"text_{i}") for i in range(60)]).coalesce(1).write.parquet(f"{tmp_path}/dim")
+    dim = spark.read.parquet(f"{tmp_path}/dim")
+    rows = keys.select(F.col("member").alias("wanted"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200000")  # the keys take 800,000 bytes
+    try:
+        found = lookup_key(rows, dim, [("wanted", "member")], "member_key", versions="all")
+        assert "BuildRight" not in _plan(found)
+        assert found.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_setting_rows_aside_does_not_shuffle_the_source(spark):
     day = dt.date(2018, 8, 1)
     rows = [(1, 1, Decimal(5), 1, day), (1, 1, Decimal(5), 2, day), (2, 1, Decimal(5), None, day), (2, 1, Decimal(5), None, day), (None, 1, None, 1, day)]
