@@ -77,6 +77,18 @@ def test_small_cached_tables_have_few_partitions(spark):
     checked.release()
 
 
+def test_prices_are_compared_and_kept_as_short_decimals(spark):
+    """Longer ones stay exact, and differ from each other, from short ones and from null."""
+    day, long, longer = dt.date(2018, 8, 1), Decimal("123456789012345.6789"), Decimal("123456789012345.6788")
+    prices = {1: [long, long], 2: [long, longer], 3: [long, None], 4: [long, Decimal(5)], 5: [Decimal("-5.5"), Decimal("-5.5")], 6: [None, None], 7: [Decimal(5), None]}
+    rows = [(order, 1, price, 1, day) for order, both in prices.items() for price in both]
+    checked = Validation(spark.createDataFrame(rows, SOURCE_SCHEMAS["order_details"]), rule_for("order_details"))
+    assert checked.groups.schema["unit_price"].dataType.precision == 18
+    valid = checked.valid()
+    assert valid.schema["unit_price"].dataType == SOURCE_SCHEMAS["order_details"]["unit_price"].dataType
+    assert {r["order_id"]: r["unit_price"] for r in valid.collect()} == {1: long, 5: Decimal("-5.5"), 6: None}
+
+
 def test_lines_of_all_extracts_are_shuffled_once_to_be_validated_and_summed(spark):
     first, last = dt.date(2018, 8, 1), dt.date(2018, 8, 2)
     rows = [(1, 17, Decimal(5), 2, first), (1, 17, Decimal(5), 3, last), (2, 17, Decimal(1), 1, last), (2, 17, Decimal(1), 9, last), (None, 17, None, 1, last)]
